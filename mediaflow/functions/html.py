@@ -9,6 +9,7 @@ the one place where Python runs per row. Each page is parsed once with the stand
     Field("time", attr="datetime")                    an attribute of the first match
     Field("div.part", which="all", sep="\\n", trailing=True)   every match, joined
     Field("a.author", own=True, strip=True)           the element's own text nodes only
+    Field(SCOPE, attr="data-id")                      an attribute of a repeated record itself
 
 Supported selectors: tag, ``.class`` (repeatable), ``#id``, ``[attr]``, ``[attr=value]``,
 descendant (space) and child (``>``) combinators. Text is the concatenation of descendant text
@@ -22,10 +23,12 @@ them and reach the Parquet scan.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,6 +225,9 @@ class Selector:
 
 # --- Field rules ----------------------------------------------------------------------------
 
+# Selector text that means the element a rule is applied to (a repeated record's own element).
+SCOPE = ":scope"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -254,7 +260,7 @@ def _value(el: _El, rule: Field) -> str | None:
 
 def _read(scope: _El, rule: Field, compiled: dict) -> str | None:
     for sel_text in rule.selectors():
-        found = compiled[sel_text].select(scope)
+        found = [scope] if sel_text == SCOPE else compiled[sel_text].select(scope)
         if not found:
             continue
         if rule.which == "all":
@@ -275,7 +281,8 @@ def _compile(rules) -> dict:
     compiled = {}
     for rule in rules:
         for sel_text in rule.selectors():
-            compiled.setdefault(sel_text, Selector(sel_text))
+            if sel_text != SCOPE:
+                compiled.setdefault(sel_text, Selector(sel_text))
     return compiled
 
 
@@ -361,3 +368,8 @@ def html_extract(html: Column | str, spec: dict, layout: Column | str | None = N
 def html_records(html: Column | str, row_selector: str, fields: dict) -> Column:
     """An array of structs, one per element matching ``row_selector`` (null for a null page)."""
     return html_extract(html, {"records": Records(row_selector, fields)})["records"]
+
+
+# The parser runs in Python workers, which may not have this package installed (a notebook or
+# a cluster without the wheel); the UDFs therefore carry this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -55,3 +55,23 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     for df in dfs[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``.
+
+    Lookup tables (hub accounts, search circles) are small by nature, but a broadcast that grows
+    with the data would take down every executor, so the size is checked before the hint is
+    given. Above the bound the plain DataFrame is returned and Spark plans a shuffled join, which
+    adaptive execution may still turn into a broadcast at run time when the side is small.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
+    """One row per key among rows that are whole copies of each other (for example a replayed
+    capture that repeats its ``seq``); which copy survives does not matter."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.dropDuplicates(keys)

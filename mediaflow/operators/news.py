@@ -428,3 +428,17 @@ def dedup_articles(articles: DataFrame, order_by: str = "seq") -> DataFrame:
     )
     others = [c for c in cleaned.columns if c not in ("hash", order_by)]
     return lowest_per_key(cleaned, ["hash"], [order_by], others)
+
+
+def split_rejects(df: DataFrame, required: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Split rows on required fields: (accepted, rejects), each with ``accepted`` and ``reason``.
+
+    ``required`` lists (column, reason) pairs in test order; the first null column gives the
+    reason. Every input row lands in exactly one branch.
+    """
+    reason = None
+    for col, why in required:
+        cond = F.col(col).isNull()
+        reason = F.when(cond, F.lit(why)) if reason is None else reason.when(cond, F.lit(why))
+    tagged = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return tagged.where(F.col("accepted")), tagged.where(~F.col("accepted"))

@@ -101,16 +101,16 @@ def export_feed(df: DataFrame, path: str, fmt: str = "csv") -> None:
             ]
         )
         (
-            flat.write.mode("overwrite")
+            flat.write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("escape", '"')
             .csv(path)
         )
     elif fmt == "json":
-        df.write.mode("overwrite").json(path)
+        df.write.mode("errorifexists").json(path)
     elif fmt == "xml":
-        df.write.mode("overwrite").option("rowTag", "row").xml(path)
+        df.write.mode("errorifexists").option("rowTag", "row").xml(path)
     else:
         raise ValueError(f"unknown feed format {fmt!r}")
 

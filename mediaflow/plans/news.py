@@ -122,3 +122,55 @@ def keyword_article_counts(
         .groupBy("host", "keyword")
         .agg(F.count(F.lit(1)).alias("articles"))
     )
+
+
+# --- Single-rule jobs over article pages -----------------------------------------------------
+
+HERALD_DATE_RULES = {"raw": Field(("label[for=dateToggle]", "div.dcr-18svo86"))}
+MUNDO_BODY_RULES = {"body": news.ARTICLE_RULES["sa_mundo"]["body"]}
+RECORD_REQUIRED_RULES = {
+    "headline": Field("h1[data-testid=headline]"),
+    "body": Field("section[name=articleBody]"),
+}
+
+
+def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """uk_herald display dates cut and parsed to calendar dates."""
+    from mediaflow.functions import dates
+
+    pages = scan_responses(spark, data_dir, "uk_herald", "article")
+    raw = pages.select("seq", html_extract("body", HERALD_DATE_RULES)["raw"].alias("raw"))
+    return raw.select("seq", "raw", dates.herald_date("raw").alias("date")).dropDuplicates(["seq"])
+
+
+def join_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sa_mundo bodies: every paragraph block followed by a newline, joined."""
+    pages = scan_responses(spark, data_dir, "sa_mundo", "article")
+    body = html_extract("body", MUNDO_BODY_RULES)["body"]
+    return pages.select("seq", body.alias("body")).dropDuplicates(["seq"])
+
+
+def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """us_record article pages split into accepted ones and rejects lacking a required element.
+
+    Both branches are written to their own folder; the returned rows are both read back.
+    """
+    import os
+
+    from mediaflow.session import new_run_dir
+
+    out_dir = out_dir or new_run_dir(spark, "split-rejects")
+    pages = scan_responses(spark, data_dir, "us_record", "article").select("seq", "url", "body")
+    found = pages.select("seq", "url", html_extract("body", RECORD_REQUIRED_RULES).alias("x"))
+    good, rejects = news.split_rejects(
+        found.select("seq", "url", "x.headline", "x.body"),
+        [("headline", "missing headline"), ("body", "missing body")],
+    )
+    good = good.select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
+    rejects = rejects.select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
+    good.write.mode("errorifexists").parquet(os.path.join(out_dir, "accepted"))
+    rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected"))
+    read = spark.read.schema("seq bigint, url string, accepted boolean, reason string")
+    return read.parquet(os.path.join(out_dir, "accepted")).unionByName(
+        read.parquet(os.path.join(out_dir, "rejected"))
+    )

@@ -39,6 +39,7 @@ JOBS = (
 HUBS = ("region string, handle string")
 CIRCLES = ("region string, lat double, lon double, radius_km double")
 PAGES = ("page_id bigint, url string, html string")
+DOCUMENTS = ("doc_id bigint, text string")
 
 TABLES = {
     "responses": RESPONSES,
@@ -51,6 +52,7 @@ TABLES = {
     "hubs": HUBS,
     "circles": CIRCLES,
     "pages": PAGES,
+    "documents": DOCUMENTS,
 }
 
 # --- JSON payloads inside responses.body ----------------------------------------------------
