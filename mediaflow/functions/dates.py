@@ -30,10 +30,11 @@ def parse_utc_timestamp(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss")
 
 
 def epoch_seconds(col: Column | str) -> Column:
-    """Epoch seconds with a fraction to a timestamp; null, NaN and infinities give null."""
+    """Epoch seconds with a fraction to a timestamp, rounded to the nearest microsecond; null,
+    NaN and infinities give null."""
     c = _c(col)
     finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(1e15))
-    micros = F.when(finite, (c * 1_000_000).cast("bigint"))
+    micros = F.when(finite, F.round(c * 1_000_000).cast("bigint"))
     return F.timestamp_micros(micros)
 
 

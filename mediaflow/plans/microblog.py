@@ -12,6 +12,7 @@ from mediaflow.functions import dates, text
 from mediaflow.operators import microblog as mb
 from mediaflow.operators.common import distinct_by, lowest_per_key
 from mediaflow.operators.sinks import append_new, read_stored
+from mediaflow.plans import sql_text
 from mediaflow.session import new_run_dir
 from mediaflow.sources import read_table
 
@@ -143,3 +144,83 @@ def region_keyword_tweet_counts(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("region", "keyword", "day")
         .agg(F.count(F.lit(1)).alias("tweets"), F.countDistinct("user_id").alias("users"))
     )
+
+
+# --- Reference SQL (DuckDB, tables as views under their names), stated for the tests ---------
+
+_TS = sql_text.utc_ts("datestamp")
+_HUBS = "(SELECT DISTINCT lower(handle) AS k, handle, region FROM hubs)"
+_DISTANCE = (
+    "2 * 6371.0088 * asin(sqrt(least(1, pow(sin(radians(c.lat - t.lat) / 2), 2)"
+    " + cos(radians(t.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - t.lon) / 2), 2))))"
+)
+_LOCATED = f"""
+SELECT t.*, c.region AS geo FROM raw_tweets t JOIN circles c ON {_DISTANCE} <= c.radius_km
+WHERE t.feed = 'keyword' AND NOT coalesce(t.is_retweet, false) AND t.lat IS NOT NULL AND t.lon IS NOT NULL
+"""
+
+DROP_RETWEETS_SQL = (
+    "SELECT DISTINCT seq, id, user_id FROM raw_tweets WHERE feed = 'keyword' AND NOT coalesce(is_retweet, false)"
+)
+
+STRIP_ASTRAL_SQL = f"SELECT DISTINCT seq, {sql_text.strip_astral('tweet')} AS body FROM raw_tweets"
+
+TWEET_FEEDS_SQL = f"""
+SELECT DISTINCT seq, feed, search, id::VARCHAR AS tweet_id, user_id::VARCHAR AS user_id,
+       conversation_id AS body_id, tweet AS body, {_TS} AS date, lang, hashtags
+FROM raw_tweets
+"""
+
+TAG_REGION_SQL = f"""
+SELECT DISTINCT t.seq, t.feed, coalesce(h.region, '') AS geo
+FROM raw_tweets t LEFT JOIN {_HUBS} h
+  ON h.k = lower(CASE WHEN t.feed = 'timeline' THEN t.username ELSE t.search END)
+WHERE t.feed IN ('timeline', 'mentions')
+"""
+
+DISTINCT_AUTHORS_SQL = """
+SELECT user_id::VARCHAR AS user_id, arg_min(username, seq) AS username, arg_min(name, seq) AS name
+FROM raw_tweets WHERE feed IN ('timeline', 'keyword') GROUP BY user_id
+"""
+
+MENTIONS_OF_SQL = f"""
+WITH first AS (SELECT * FROM raw_tweets QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+m AS (SELECT id, lower(unnest(regexp_extract_all(tweet, '@([A-Za-z0-9_]+)', 1))) AS k FROM first)
+SELECT DISTINCT m.id AS tweet_id, h.handle, h.region FROM m JOIN {_HUBS} h USING (k)
+"""
+
+WITHIN_REGIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT seq, lat, lon FROM raw_tweets WHERE lat IS NOT NULL AND lon IS NOT NULL)
+SELECT t.seq, c.region, {_DISTANCE} AS distance_km FROM t JOIN circles c ON {_DISTANCE} <= c.radius_km
+"""
+
+REGION_KEYWORD_TWEET_COUNTS_SQL = f"""
+WITH f AS (SELECT * FROM ({_LOCATED}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT geo AS region, search AS keyword, CAST({_TS} AS DATE) AS day,
+       count(DISTINCT id) AS tweets, count(DISTINCT user_id) AS users
+FROM f WHERE {_TS} IS NOT NULL GROUP BY ALL
+"""
+
+
+def _ingest_sql(feed: str, handle: str, mention: bool) -> str:
+    ids = "id::VARCHAR AS rt_id, user_id::VARCHAR AS user_id, conversation_id AS body_id" if mention else (
+        "id::VARCHAR AS tweet_id, user_id::VARCHAR AS user_id"
+    )
+    return f"""
+WITH f AS (SELECT * FROM raw_tweets WHERE feed = '{feed}' QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT {ids}, {sql_text.strip_astral('tweet')} AS body, lang, coalesce(h.region, '') AS geo,
+       {_TS} AS date, hashtags
+FROM f LEFT JOIN {_HUBS} h ON h.k = lower(f.{handle})
+WHERE {_TS} >= TIMESTAMP '2020-08-01' AND {_TS} < TIMESTAMP '2020-09-01'
+"""
+
+
+TWEET_TIMELINE_INGEST_SQL = _ingest_sql("timeline", "username", False)
+TWEET_MENTION_INGEST_SQL = _ingest_sql("mentions", "search", True)
+
+TWEET_KEYWORD_INGEST_SQL = f"""
+WITH f AS (SELECT * FROM ({_LOCATED}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT id::VARCHAR AS tweet_id, user_id::VARCHAR AS user_id, {sql_text.strip_astral('tweet')} AS body, lang, geo,
+       {_TS} AS date, hashtags
+FROM f
+"""
