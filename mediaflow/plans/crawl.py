@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.functions import text
 from mediaflow.operators.common import distinct_by, lowest_per_key
+from mediaflow.plans import sql_text
 from mediaflow.sources import read_table, scan_responses as scan
 
 
@@ -46,3 +47,27 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     stripped of Unicode white space."""
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", text.clean_text("text").alias("clean"))
+
+
+# --- Reference SQL (DuckDB, tables as views under their names), stated for the tests ---------
+
+SCAN_RESPONSES_SQL = """
+SELECT DISTINCT seq, request_url, url, status, fetched_at, body FROM responses
+WHERE source = 'uk_herald' AND kind = 'article' AND status BETWEEN 200 AND 299
+"""
+
+DEDUP_FIRST_SQL = """
+SELECT request_url, min(seq) AS seq, arg_min(status, seq) AS status, arg_min(fetched_at, seq) AS fetched_at
+FROM responses GROUP BY request_url
+"""
+
+RESPONSE_STATUS_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, source, kind, status, fetched_at, (body IS NULL OR body = '') AS empty FROM responses)
+SELECT source, kind, status, count(*) AS responses, count(*) FILTER (WHERE empty) AS empty_bodies,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM d GROUP BY ALL
+"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT doc_id, {sql_text.ustrip("replace(replace(text, chr(10), ' '), '\"', ' ')")} AS clean FROM documents
+"""

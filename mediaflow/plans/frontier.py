@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaflow.operators import frontier, video
+from mediaflow.plans import sql_text
 
 from mediaflow.sources import read_table, scan_responses
 
@@ -78,3 +79,71 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.filter_domains(requests, ALLOWED_DOMAINS)
 
 
+
+
+# --- Reference SQL (DuckDB, tables as views under their names), stated for the tests ---------
+
+_NEWS = "'cn_global', 'us_record', 'uk_herald', 'us_coast', 'sg_strait', 'jp_morning', 'jp_sun', 'sa_mundo', 'fr_soir', 'es_diario'"
+
+EXPAND_SEEDS_SQL = f"""
+WITH cols AS (
+  SELECT job_id, source, 'keyword' AS seed_type,
+         coalesce(keywords, CASE WHEN source = 'fr_soir' THEN 'K-Pop' WHEN source IN ({_NEWS}) THEN 'K-pop' END) AS v FROM jobs
+  UNION ALL SELECT job_id, source, 'user', users FROM jobs
+  UNION ALL SELECT job_id, source, 'region', geo FROM jobs
+  UNION ALL SELECT job_id, source, 'subreddit', coalesce(subreddit, CASE WHEN source = 'forum' THEN 'kpop' END) FROM jobs
+  UNION ALL SELECT job_id, source, 'channel', channel_ids FROM jobs
+  UNION ALL SELECT job_id, source, 'playlist', playlist_ids FROM jobs
+  UNION ALL SELECT job_id, source, 'video', video_ids FROM jobs
+  UNION ALL SELECT job_id, source, 'id', ids FROM jobs
+  UNION ALL SELECT job_id, source, 'url', urls FROM jobs
+  UNION ALL SELECT job_id, source, 'webtoon', coalesce(webtoons, CASE WHEN source = 'comic_a' THEN '2550' END) FROM jobs
+), lists AS (SELECT job_id, source, seed_type, {sql_text.items('v')} AS l FROM cols WHERE v IS NOT NULL)
+SELECT job_id, source, seed_type, (generate_subscripts(l, 1) - 1)::INT AS pos, unnest(l) AS seed FROM lists
+"""
+
+_DAYS = """
+WITH r AS (SELECT job_id, try_strptime(begin_date, '%Y%m%d')::DATE AS b, try_strptime(end_date, '%Y%m%d')::DATE AS e FROM jobs),
+days AS (
+  SELECT job_id, (row_number() OVER (PARTITION BY job_id ORDER BY d) - 1)::INT AS slice_no,
+         d::DATE AS slice_start, least((d + INTERVAL 1 DAY)::DATE, e) AS slice_end
+  FROM r, generate_series(b::TIMESTAMP, (e - 1)::TIMESTAMP, INTERVAL 1 DAY) AS g(d) WHERE b < e
+)"""
+
+DATE_SLICES_SQL = _DAYS + "\nSELECT job_id, slice_no, slice_start, slice_end FROM days"
+
+_HANDLES = f"""
+SELECT DISTINCT j.job_id, h.handle FROM jobs j JOIN hubs h ON h.region = {sql_text.ustrip('j.geo')}
+WHERE j.source IN ('twitter_user', 'twitter_user_rt') AND j.geo IS NOT NULL
+UNION
+SELECT DISTINCT job_id, unnest({sql_text.items('users')}) AS handle FROM jobs
+WHERE source IN ('twitter_user', 'twitter_user_rt') AND geo IS NULL
+"""
+
+REGION_HUBS_SQL = _HANDLES
+
+SEARCH_GRID_SQL = _DAYS + f""",
+geo AS (
+  SELECT DISTINCT job_id, source, term, region FROM (
+    SELECT job_id, source, unnest({sql_text.items('keywords')}) AS term, geo FROM jobs WHERE source = 'twitter_geo')
+  , LATERAL (SELECT unnest({sql_text.items('geo')}) AS region)
+  WHERE region IN (SELECT region FROM circles)
+),
+users AS (SELECT DISTINCT u.job_id, j.source, u.handle AS term, NULL::VARCHAR AS region FROM ({_HANDLES}) u JOIN jobs j USING (job_id)),
+terms AS (SELECT * FROM geo UNION SELECT * FROM users)
+SELECT t.job_id, t.source, t.term, t.region, d.slice_start AS day_start, d.slice_end AS day_end
+FROM terms t JOIN days d USING (job_id)
+"""
+
+LIMIT_PAGES_SQL = """
+SELECT seq, source, meta['keyword'] AS keyword, page, url FROM requests WHERE kind = 'listing'
+QUALIFY row_number() OVER (PARTITION BY source, meta['keyword'] ORDER BY page ASC NULLS LAST, seq) <= 100
+"""
+
+FILTER_DOMAINS_SQL = """
+SELECT seq, source, url FROM (
+  SELECT seq, source, url, CASE WHEN contains(url, '://') THEN lower(regexp_extract(url, '://([^/?#:]*)', 1)) END AS h
+  FROM requests)
+WHERE h IN ('ukherald.example', 'jpsun.example', 'search.api.example')
+   OR h LIKE '%.ukherald.example' OR h LIKE '%.jpsun.example' OR h LIKE '%.search.api.example'
+"""

@@ -29,4 +29,4 @@ def utc_ts(expr: str) -> str:
 
 def items(expr: str) -> str:
     """SQL splitting a comma list: items stripped, empty items dropped."""
-    return f"list_filter(list_transform(string_split({expr}, ','), x -> {ustrip('x')}), x -> x <> '')"
+    return f"list_filter(list_transform(string_split({expr}, ','), lambda x: {ustrip('x')}), lambda x: x <> '')"
