@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaflow.operators import frontier, video
+from mediaflow.operators import frontier, paging, video
+from mediaflow.operators.common import lowest_per_key
 from mediaflow.plans import sql_text
 
 from mediaflow.sources import read_table, scan_responses
@@ -147,3 +148,59 @@ SELECT seq, source, url FROM (
 WHERE h IN ('ukherald.example', 'jpsun.example', 'search.api.example')
    OR h LIKE '%.ukherald.example' OR h LIKE '%.jpsun.example' OR h LIKE '%.search.api.example'
 """
+
+
+# --- Requests still to fetch -----------------------------------------------------------------
+
+
+def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First requests of every job's seeds, with the seed carried in ``meta``."""
+    return paging.build_requests(spark, frontier.expand_seeds(_jobs(spark, data_dir)))
+
+
+def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-page request of every captured listing that has one."""
+    listings = scan_responses(spark, data_dir, None, paging.LISTING_KINDS)
+    return paging.next_page_requests(listings)
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests still to fetch: first requests of the seeds, next pages of captured listings
+    and the article pages of usable hits, minus every URL identity already requested or
+    fetched; one row per identity (first requests, then next pages, then articles, then seq).
+    """
+    from mediaflow.functions import urls
+    from mediaflow.operators import news as news_ops
+
+    first = build_requests(spark, data_dir).select(
+        F.lit(0).alias("origin"), F.lit(None).cast("bigint").alias("parent_seq"), "source", "kind", "url", "page", "meta"
+    )
+    nxt = next_page_requests(spark, data_dir).select(
+        F.lit(1).alias("origin"), F.col("seq").alias("parent_seq"), "source", "kind", "url", "page", "meta"
+    )
+    listings = scan_responses(spark, data_dir, news_ops.NEWS_SOURCES, "listing")
+    hits = news_ops.filter_urls(news_ops.filter_valid_hits(news_ops.news_hits_json(listings)).unionByName(
+        news_ops.news_hits_html(listings)
+    ))
+    articles = hits.select(
+        F.lit(2).alias("origin"), F.col("seq").alias("parent_seq"), "source", F.lit("article").alias("kind"),
+        "url", F.lit(None).cast("int").alias("page"),
+        F.map_from_entries(F.filter(F.array(
+            F.struct(F.lit("keyword").alias("k"), F.col("keyword").alias("v")),
+            F.struct(F.lit("title").alias("k"), F.col("title").alias("v")),
+            F.struct(F.lit("date").alias("k"), F.col("date").cast("string").alias("v")),
+        ), lambda e: e["v"].isNotNull())).alias("meta"),
+        F.col("pos").alias("_pos"),
+    )
+    candidates = first.withColumn("_pos", F.lit(0)).unionByName(nxt.withColumn("_pos", F.lit(0))).unionByName(articles)
+    ident = F.to_json(urls.url_identity(F.col("url")))
+    issued = read_table(spark, data_dir, "requests").select(F.col("url").alias("_u"))
+    fetched = read_table(spark, data_dir, "responses").select(F.col("request_url").alias("_u"))
+    known = issued.unionByName(fetched).select(F.to_json(urls.url_identity(F.col("_u"))).alias("_id")).distinct()
+    fresh = candidates.withColumn("_id", ident).join(known, "_id", "left_anti")
+    best = lowest_per_key(fresh.withColumn("_order", F.coalesce(F.col("parent_seq"), F.lit(-1))), ["_id"],
+                          ["origin", "_order", "_pos"], ["parent_seq", "source", "kind", "url", "page", "meta"])
+    return best.select(
+        F.when(F.col("origin") == 0, "seed").when(F.col("origin") == 1, "next_page").otherwise("hit").alias("origin"),
+        "parent_seq", "source", "kind", "url", "page", "meta",
+    )

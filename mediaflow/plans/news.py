@@ -174,3 +174,39 @@ def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read.parquet(os.path.join(out_dir, "accepted")).unionByName(
         read.parquet(os.path.join(out_dir, "rejected"))
     )
+
+
+NEWS_ARTICLE_COLUMNS = ["hash", "outlet_id", "keyword", "date", "title", "body", "url"]
+
+
+def news_article_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listings and article pages of the ten outlets to the deduplicated news article table.
+
+    Only pages a usable hit asked for are read (status, type and URL rules of the listing); an
+    article must be dated within the range of a job that searched its outlet and keyword (both
+    ends included); title and body are cleaned and hashed, and the first capture of each hash
+    is appended when the hash is not stored yet. Returns the table as stored.
+    """
+    import os
+
+    from mediaflow.operators import frontier, sinks
+    from mediaflow.session import new_run_dir
+
+    out_dir = out_dir or new_run_dir(spark, "news")
+    listings = scan_responses(spark, data_dir, news.NEWS_SOURCES, "listing")
+    hits = news.filter_urls(
+        news.filter_valid_hits(news.news_hits_json(listings)).unionByName(news.news_hits_html(listings))
+    )
+    wanted = hits.select(F.col("url").alias("request_url")).distinct()
+    pages = scan_responses(spark, data_dir, news.NEWS_SOURCES, "article").join(wanted, "request_url", "left_semi")
+    articles = news.news_articles(pages)
+    jobs = read_table(spark, data_dir, "jobs")
+    seeds = frontier.expand_seeds(jobs).where(F.col("seed_type") == "keyword").select("job_id", "source", F.col("seed").alias("keyword"))
+    ranges = seeds.join(frontier.job_ranges(jobs).select("job_id", "begin", "end"), "job_id")
+    in_range = articles.join(ranges, ["source", "keyword"]).where(
+        F.col("date").between(F.col("begin"), F.col("end"))
+    ).select(*articles.columns).dropDuplicates(["seq"])
+    unique = news.dedup_articles(in_range)
+    path = os.path.join(out_dir, "news_article")
+    sinks.append_new(unique, path, "hash", "seq", NEWS_ARTICLE_COLUMNS)
+    return sinks.read_stored(spark, path)
