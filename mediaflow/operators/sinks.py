@@ -70,14 +70,15 @@ def write_jdbc(
     spark = df.sparkSession
     rows = dedup_first(df, keys, order_by) if order_by is not None else df.dropDuplicates(keys)
     try:
-        stored = spark.read.jdbc(
-            url, f"(SELECT {', '.join(keys)} FROM {table}) stored_keys", properties=props
-        )
+        # Column pruning sends only the key columns' SELECT to the database, quoted by the
+        # dialect, so no stored payload crosses the network.
+        stored = spark.read.jdbc(url, table, properties=props).select(*keys)
         stored.schema
-        rows = only_new(rows, stored, keys)
     except Exception as exc:  # a missing table means nothing is stored yet
         if "exist" not in str(exc).lower():
             raise
+    else:
+        rows = only_new(rows, stored, keys)
     (
         rows.write.mode("append")
         .option("batchsize", str(batch_size))
