@@ -210,3 +210,65 @@ def news_article_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     path = os.path.join(out_dir, "news_article")
     sinks.append_new(unique, path, "hash", "seq", NEWS_ARTICLE_COLUMNS)
     return sinks.read_stored(spark, path)
+
+
+# --- Reference SQL (DuckDB, tables as views under their names), stated for the tests ---------
+
+_JSON_LISTINGS = """
+WITH l AS (
+  SELECT DISTINCT seq, source, meta['keyword'] AS keyword, body FROM responses
+  WHERE kind = 'listing' AND status BETWEEN 200 AND 299 AND body IS NOT NULL AND json_valid(body)
+    AND source IN ('cn_global', 'sa_mundo', 'es_diario', 'us_record', 'uk_herald', 'sg_strait', 'jp_morning', 'jp_sun')),
+h AS (
+  SELECT seq, source, keyword, unnest(CASE
+           WHEN source IN ('cn_global', 'sa_mundo', 'es_diario') THEN json_extract(body, '$.items[*]')
+           WHEN source = 'us_record' THEN json_extract(body, '$.response.docs[*]')
+           WHEN source = 'uk_herald' THEN json_extract(body, '$.response.results[*]')
+           WHEN source = 'sg_strait' THEN json_extract(body, '$.items[*]')
+           WHEN source = 'jp_morning' THEN json_extract(body, '$.goo.docs[*]')
+           WHEN source = 'jp_sun' THEN json_extract(body, '$.content_elements[*]') END) AS x,
+         generate_subscripts(CASE
+           WHEN source IN ('cn_global', 'sa_mundo', 'es_diario') THEN json_extract(body, '$.items[*]')
+           WHEN source = 'us_record' THEN json_extract(body, '$.response.docs[*]')
+           WHEN source = 'uk_herald' THEN json_extract(body, '$.response.results[*]')
+           WHEN source = 'sg_strait' THEN json_extract(body, '$.items[*]')
+           WHEN source = 'jp_morning' THEN json_extract(body, '$.goo.docs[*]')
+           WHEN source = 'jp_sun' THEN json_extract(body, '$.content_elements[*]') END, 1) - 1 AS pos,
+         CASE
+           WHEN source IN ('cn_global', 'sa_mundo', 'es_diario') THEN json_extract_string(body, '$.queries.request[0].totalResults')
+           WHEN source = 'us_record' THEN json_extract_string(body, '$.response.meta.hits')
+           WHEN source = 'uk_herald' THEN json_extract_string(body, '$.response.total')
+           WHEN source = 'sg_strait' THEN json_extract_string(body, '$.metadata.total')
+           WHEN source = 'jp_morning' THEN json_extract_string(body, '$.goo.hit_num.num')
+           WHEN source = 'jp_sun' THEN json_extract_string(body, '$.total_count') END AS total_text,
+         CASE WHEN source = 'us_record' THEN json_extract_string(body, '$.status') END AS api_status
+  FROM l),
+hits AS (
+  SELECT seq, source, keyword, pos::INT AS pos,
+    CASE WHEN source IN ('cn_global', 'sa_mundo', 'es_diario', 'sg_strait') THEN x ->> 'link'
+         WHEN source = 'us_record' THEN x ->> 'web_url'
+         WHEN source = 'uk_herald' THEN x ->> 'webUrl'
+         WHEN source = 'jp_morning' THEN x ->> 'URL'
+         WHEN source = 'jp_sun' THEN 'https://www.jpsun.example' || (x ->> 'website_url') END AS url,
+    CASE WHEN source = 'us_record' THEN x -> 'headline' ->> 'main' END AS title,
+    CASE WHEN source = 'us_record' THEN TRY_CAST(substr(x ->> 'pub_date', 1, 10) AS DATE)
+         WHEN source = 'sg_strait' THEN try_strptime(x ->> 'pubdate', '%b %-d, %Y')::DATE
+         WHEN source = 'jp_morning' THEN try_strptime(substr(x ->> 'ReleaseDate', 1, 8), '%Y%m%d')::DATE
+         WHEN source = 'jp_sun' THEN TRY_CAST(substr(x ->> 'display_date', 1, 10) AS DATE) END AS date,
+    CASE WHEN source = 'uk_herald' THEN x ->> 'type' END AS hit_type,
+    api_status, TRY_CAST(total_text AS BIGINT) AS total
+  FROM h)
+"""
+
+NEWS_HITS_JSON_SQL = _JSON_LISTINGS + """
+SELECT seq, source, keyword, pos, url, title, date, hit_type, api_status, total FROM hits
+"""
+
+FILTER_VALID_HITS_SQL = _JSON_LISTINGS + """
+SELECT seq, pos, source, keyword, url, date FROM hits
+WHERE url IS NOT NULL AND CASE
+  WHEN source = 'us_record' THEN api_status IS NOT DISTINCT FROM 'OK' AND date IS NOT NULL
+  WHEN source = 'uk_herald' THEN hit_type IS NOT DISTINCT FROM 'article'
+  WHEN source IN ('sg_strait', 'jp_morning', 'jp_sun') THEN date IS NOT NULL
+  ELSE true END
+"""
