@@ -62,7 +62,8 @@ def mentions_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located rows inside a named search circle, with the distance to its centre."""
-    rows = distinct_by(_raw(spark, data_dir).select("seq", "lat", "lon"), "seq")
+    located = _raw(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    rows = distinct_by(located.select("seq", "lat", "lon"), "seq")
     return mb.within_regions(rows, read_table(spark, data_dir, "circles")).select("seq", "region", "distance_km")
 
 
