@@ -204,3 +204,26 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("origin") == 0, "seed").when(F.col("origin") == 1, "next_page").otherwise("hit").alias("origin"),
         "parent_seq", "source", "kind", "url", "page", "meta",
     )
+
+RESOLVE_VIDEO_SEEDS_SQL = f"""
+WITH seeds AS (
+  SELECT DISTINCT job_id, seed_type, seed FROM (
+    SELECT job_id, 'channel' AS seed_type, unnest({sql_text.items('channel_ids')}) AS seed FROM jobs WHERE source = 'video'
+    UNION ALL SELECT job_id, 'playlist', unnest({sql_text.items('playlist_ids')}) FROM jobs WHERE source = 'video'
+    UNION ALL SELECT job_id, 'video', unnest({sql_text.items('video_ids')}) FROM jobs WHERE source = 'video')),
+ok AS (SELECT * FROM responses WHERE source = 'video' AND status BETWEEN 200 AND 299),
+listed AS (
+  SELECT 'playlist' AS t, meta['playlist'] AS parent, unnest(json_extract_string(body, '$.items[*].snippet.resourceId.videoId')) AS video_id
+  FROM ok WHERE kind = 'playlist_items'
+  UNION ALL
+  SELECT 'channel', meta['channel'], unnest(json_extract_string(body, '$.items[*].id.videoId')) FROM ok WHERE kind = 'channel_search'),
+owners AS (
+  SELECT json_extract_string(body, '$.items[0].id') AS video_id, arg_min(json_extract_string(body, '$.items[0].snippet.channelId'), seq) AS channel_id
+  FROM ok WHERE kind = 'video' AND json_valid(body) AND json_extract_string(body, '$.items[0].id') IS NOT NULL GROUP BY 1),
+covered AS (
+  SELECT job_id, seed_type, seed, seed AS video_id FROM seeds WHERE seed_type = 'video'
+  UNION
+  SELECT s.job_id, s.seed_type, s.seed, l.video_id FROM seeds s JOIN listed l ON l.t = s.seed_type AND l.parent = s.seed
+  WHERE l.video_id IS NOT NULL)
+SELECT c.job_id, c.seed_type, c.seed, c.video_id, o.channel_id FROM covered c LEFT JOIN owners o USING (video_id)
+"""
