@@ -8,13 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every mediaflow job relies on: UTC times, adaptive execution with skew handling.
+# Settings every mediaflow job relies on: UTC times, adaptive execution with skew handling, and
+# Arrow batches small enough that a batch of whole HTML pages fits a Python worker's memory
+# (pages run to hundreds of kilobytes; the default of 10,000 rows per batch could reach
+# gigabytes).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 
