@@ -36,17 +36,19 @@ def header_fields(line: Column) -> Column:
 
     A header is longer than 10 characters, has '-' at offsets 4 and 7, and its first two
     white-space-separated fields form a valid time. The line is split on runs of white space.
+    The cheap shape test runs first; only lines that pass it are split and parsed.
     """
-    fields = F.split(text.ustrip(line), _FIELD_SPLIT)
-    stamp = F.concat_ws(" ", F.try_element_at(fields, F.lit(1)), F.try_element_at(fields, F.lit(2)))
     shape = (
         (F.length(line) > 10)
         & (F.substring(line, 5, 1) == "-")
         & (F.substring(line, 8, 1) == "-")
-        & (F.size(fields) >= 2)
     )
-    valid = F.try_to_timestamp(stamp, F.lit(HEADER_TIME_FORMAT)).isNotNull()
-    is_header = F.coalesce(shape & valid, F.lit(False))
+    fields = F.when(shape, F.split(text.ustrip(line), _FIELD_SPLIT))
+    stamp = F.when(
+        F.size(fields) >= 2,
+        F.concat_ws(" ", F.try_element_at(fields, F.lit(1)), F.try_element_at(fields, F.lit(2))),
+    )
+    is_header = F.coalesce(F.try_to_timestamp(stamp, F.lit(HEADER_TIME_FORMAT)).isNotNull(), F.lit(False))
     loc = F.try_element_at(fields, F.lit(3))
     lvl = F.try_element_at(fields, F.lit(4))
     return F.struct(
@@ -60,8 +62,9 @@ def header_fields(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their header flag and header fields (null fields on continuation lines)."""
-    h = header_fields(F.col("line"))
-    return lines.select(
+    parsed = lines.select("log_id", "line_no", "line", header_fields(F.col("line")).alias("_h"))
+    h = F.col("_h")
+    return parsed.select(
         "log_id", "line_no", "line",
         h["is_header"].alias("is_header"),
         F.when(h["is_header"], h["time"]).alias("time"),
@@ -73,9 +76,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def assign_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Add ``record_no``: the line number of the header each line belongs to (its own for a
-    header); null for lines before a log's first header."""
+    header); null for lines before a log's first header.
+
+    Lines are shuffled once, by (log, chunk). Both the per-chunk summary and the per-chunk
+    running max read that one shuffle, so the lines are parsed and moved once.
+    """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
-    with_chunk = parsed.withColumn("_chunk", chunk)
+    with_chunk = parsed.withColumn("_chunk", chunk).repartition("log_id", "_chunk")
     head_line = F.when(F.col("is_header"), F.col("line_no"))
     chunks = with_chunk.groupBy("log_id", "_chunk").agg(F.max(head_line).alias("_last_head"))
     earlier = Window.partitionBy("log_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,10 +91,11 @@ def assign_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
         Window.partitionBy("log_id", "_chunk").orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    own = with_chunk.withColumn("_own", F.max(head_line).over(inner))
     return (
-        with_chunk.join(carry, ["log_id", "_chunk"])
-        .withColumn("record_no", F.coalesce(F.max(head_line).over(inner), F.col("_carry")))
-        .drop("_chunk", "_carry")
+        own.join(carry, ["log_id", "_chunk"])
+        .withColumn("record_no", F.coalesce(F.col("_own"), F.col("_carry")))
+        .drop("_chunk", "_carry", "_own")
     )
 
 

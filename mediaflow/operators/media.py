@@ -195,10 +195,15 @@ def comic_series(responses: DataFrame) -> DataFrame:
 def comic_episodes(responses: DataFrame) -> DataFrame:
     """Episodes of both platforms: 1 to the latest number for the first; listed items for the
     second (the lowest seq wins when captures disagree)."""
-    series = comic_series(responses.where(F.col("source") == "comic_a"))
-    numbered = series.where(F.col("latest_episode") >= 1).select(
-        "webtoon_id",
-        F.explode(F.sequence(F.lit(1), F.col("latest_episode"))).alias("n"),
+    pages = responses.where((F.col("source") == "comic_a") & (F.col("kind") == "series")).select(
+        series_id_a(F.col("url")).alias("webtoon_id"),
+        F.substring(html_extract("body", {"latest": Field("span.tx")})["latest"], 2, 1 << 30)
+        .try_cast("int").alias("latest"),
+    )
+    # Every capture lists episodes 1 to its latest number; together that is 1 to the largest.
+    latest = pages.where(F.col("webtoon_id").isNotNull()).groupBy("webtoon_id").agg(F.max("latest").alias("n"))
+    numbered = latest.where(F.col("n") >= 1).select(
+        "webtoon_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("n"),
     ).select(
         "webtoon_id", F.col("n").cast("string").alias("episode_no"),
         F.lit(None).cast("string").alias("episode_id"),

@@ -95,7 +95,7 @@ def export_feed(df: DataFrame, path: str, fmt: str = "csv") -> None:
     if fmt == "csv":
         flat = df.select(
             *[
-                F.to_json(F.col(f.name)).alias(f.name)
+                F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name)
                 if f.dataType.typeName() in ("array", "struct", "map")
                 else F.col(f.name)
                 for f in df.schema.fields
