@@ -42,11 +42,18 @@ def local_session(cores: int = 8, app: str = "mediaflow") -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` (a shared file system). Only when it is unset, as
-    in local tests, a fresh local folder is made and registered as the checkpoint folder.
+    On a cluster this is ``spark.checkpoint.dir`` (a shared file system), and a cluster session
+    without it is refused. Only a local session (tests) without it gets a fresh local folder,
+    registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_WORK_KEY, None)
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(_WORK_KEY, None)
+    )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
         root = tempfile.mkdtemp(prefix="mediaflow-")
         spark.conf.set(_WORK_KEY, root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
