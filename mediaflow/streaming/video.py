@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from mediaflow import schemas
 from mediaflow.operators import video
-from mediaflow.operators.sinks import append_new, read_stored
+from mediaflow.operators.sinks import read_stored
+from mediaflow.streaming.ingest import run_ingest_stream
 
 COMMENT_COLUMNS = ["comment_id", "video_id", "body", "date", "is_reply"]
 
@@ -28,26 +29,17 @@ def run_comment_stream(
     """Process every available response file in the folder ``responses_path`` once
     (``availableNow``) into ``out_dir/video_comment``; ``glob`` narrows the files read. Running
     again with the same ``out_dir`` resumes from its checkpoint."""
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    captured = reader.parquet(responses_path).where(
-        (F.col("source") == "video") & (F.col("kind") == "comments") & F.col("status").between(200, 299)
-    )
-    rows = video.comment_rows(captured)
-    table = os.path.join(out_dir, "video_comment")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, table, "comment_id", ["seq", "pos"], COMMENT_COLUMNS)
+    def comments(captured: DataFrame) -> DataFrame:
+        ok = captured.where(
+            (F.col("source") == "video") & (F.col("kind") == "comments") & F.col("status").between(200, 299)
+        )
+        return video.comment_rows(ok)
 
-    query = (
-        rows.writeStream.foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .trigger(availableNow=True).start()
+    run_ingest_stream(
+        spark, responses_path, schemas.RESPONSES, comments, out_dir, "video_comment", "comment_id",
+        ["seq", "pos"], COMMENT_COLUMNS, max_files, glob,
     )
-    query.awaitTermination()
 
 
 def stored_comments(spark: SparkSession, out_dir: str) -> DataFrame | None:
