@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaflow.functions import text
+from mediaflow.functions import dates, text
 from mediaflow.functions.html import Field, html_extract
 from mediaflow.functions.urls import host_of
-from mediaflow.operators import news
+from mediaflow.operators import frontier, news, sinks
 from mediaflow.operators.common import lowest_per_key
+from mediaflow.session import new_run_dir
 from mediaflow.sources import read_table, scan_responses
 
 # Keywords counted on the shared web pages (common words of three of their languages).
@@ -136,8 +138,6 @@ RECORD_REQUIRED_RULES = {
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """uk_herald display dates cut and parsed to calendar dates."""
-    from mediaflow.functions import dates
-
     pages = scan_responses(spark, data_dir, "uk_herald", "article")
     raw = pages.select("seq", html_extract("body", HERALD_DATE_RULES)["raw"].alias("raw"))
     return raw.select("seq", "raw", dates.herald_date("raw").alias("date")).dropDuplicates(["seq"])
@@ -155,10 +155,6 @@ def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Both branches are written to their own folder; the returned rows are both read back.
     """
-    import os
-
-    from mediaflow.session import new_run_dir
-
     out_dir = out_dir or new_run_dir(spark, "split-rejects")
     pages = scan_responses(spark, data_dir, "us_record", "article").select("seq", "url", "body")
     found = pages.select("seq", "url", html_extract("body", RECORD_REQUIRED_RULES).alias("x"))
@@ -187,11 +183,6 @@ def news_article_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     ends included); title and body are cleaned and hashed, and the first capture of each hash
     is appended when the hash is not stored yet. Returns the table as stored.
     """
-    import os
-
-    from mediaflow.operators import frontier, sinks
-    from mediaflow.session import new_run_dir
-
     out_dir = out_dir or new_run_dir(spark, "news")
     listings = scan_responses(spark, data_dir, news.NEWS_SOURCES, "listing")
     hits = news.filter_urls(

@@ -11,7 +11,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from mediaflow.operators import news as news_ops
 from mediaflow.plans import logs, media, news
 from mediaflow.sources import scan_responses
 
