@@ -75,3 +75,18 @@ def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
     capture that repeats its ``seq``); which copy survives does not matter."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give a small input at least one task per core before per-row Python parsing.
+
+    A scan splits by file and row group, so a few small files can leave most cores idle
+    while one task parses every page. Only then is the input dealt round-robin to as many
+    partitions as the cluster has cores; a large input already has more splits than cores
+    and is returned untouched, so no big shuffle is ever added. Call it on a scan (counting
+    a scan's splits plans it without running anything), not on the output of a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

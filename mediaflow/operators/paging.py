@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.functions import urls
 from mediaflow.functions.html import Field, Records, html_extract
+from mediaflow.operators import media
 from mediaflow.operators.common import bounded_broadcast
 
 # Search endpoint of each news outlet, and the outlet number its requests carry.
@@ -146,55 +147,88 @@ def _n(col: Column) -> Column:
     return col.try_cast("bigint")
 
 
-def next_page_requests(listings: DataFrame) -> DataFrame:
-    """For each captured listing page, whether a next page exists and its request.
-
-    Input: successful responses of listing kinds. Output: (seq, source, kind, url, page, meta)
-    of the next request, for listings that have one. Numbered pages step the ``page``
-    parameter; token pages set ``pageToken`` or ``paginationKey``.
-    """
-    src, kind = F.col("source"), F.col("kind")
-    j = F.from_json(F.col("body"), _NEXT_JSON)
-    page = F.coalesce(_n(F.col("meta")["page"]), _n(urls.query_param(F.col("request_url"), "page")))
-    html_layout = F.when(src.isin("us_coast", "fr_soir"), src).when(
-        (src == "movie") & (kind == "reviews"), F.lit("movie")
+def _needs_html(src: Column, kind: Column) -> Column:
+    return ((src.isin("us_coast", "fr_soir")) & (kind == "listing")) | ((src == "movie") & (kind == "reviews")) | (
+        (src == "comic_b") & kind.isin("episodes", "comments")
     )
-    # Only HTML listings cross to Python; every other row hands the parser a null page.
-    html = html_extract(F.when(html_layout.isNotNull(), F.col("body")), _NEXT_HTML, layout=html_layout)
-    counted = html_extract(
-        F.when(src == "comic_b", F.coalesce(j["data"]["body"], j["data"]["html"])),
-        _COUNT_HTML,
-        layout=F.when(src == "comic_b", kind),
+
+
+def _json_text(src: Column, kind: Column) -> Column:
+    """The JSON text of a listing: JSONP comment payloads lose their wrapper."""
+    return F.when((src == "comic_a") & (kind == "comments"), media.payload(src, kind, F.col("body"))).otherwise(
+        F.col("body")
     )
+
+
+def _json_decisions(listings: DataFrame) -> DataFrame:
+    """(numbered next exists, page token) of listings read from JSON only."""
+    src, kind = F.col("source"), F.col("kind")
+    j = F.from_json(_json_text(src, kind), _NEXT_JSON)
+    page = F.col("_page")
     numbered = (
         F.when(src.isin("cn_global", "sa_mundo", "es_diario"),
                F.try_element_at(j["queries"]["nextPage"], F.lit(1))["startIndex"].isNotNull())
         .when(src == "us_record", (F.size(j["response"]["docs"]) > 0) & (page < US_RECORD_MAX_PAGES))
         .when(src == "uk_herald", F.size(j["response"]["results"]) > 0)
-        .when(src == "us_coast", F.size(html["hits"]) > 0)
         .when(src == "sg_strait", _n(j["metadata"]["total"]) > _n(j["metadata"]["endindex"]))
         .when(src == "jp_morning", _n(j["goo"]["hit_num"]["num"]) > _n(j["goo"]["range"]["to"]))
         .when(src == "jp_sun", _n(j["total_count"]) > page * JP_SUN_PAGE_SIZE)
-        .when(src == "fr_soir", _n(html["focus_page"]) < _n(html["last_page"]))
         .when((src == "comic_a") & (kind == "comments"), page < _n(j["result"]["pageModel"]["lastPage"]))
-        .when((src == "comic_b") & (kind == "episodes"), F.size(counted["items"]) == COMIC_B_EPISODES_PER_PAGE)
-        .when((src == "comic_b") & (kind == "comments"), F.size(counted["items"]) == COMIC_B_COMMENTS_PER_PAGE)
     )
-    token = F.when(src == "video", j["nextPageToken"])
-    movie_key = F.when(src == "movie", html["next_key"])
+    return listings.select(
+        "*", numbered.alias("_numbered"), F.when(src == "video", j["nextPageToken"]).alias("_token"),
+        F.lit(None).cast("string").alias("_key"),
+    )
+
+
+def _html_decisions(listings: DataFrame) -> DataFrame:
+    """(numbered next exists, pagination key) of listings that need one HTML parse each."""
+    src, kind = F.col("source"), F.col("kind")
+    envelope = F.from_json(F.col("body"), "data struct<body:string,html:string>")["data"]
+    is_b = src == "comic_b"
+    html = F.when(is_b, F.coalesce(envelope["body"], envelope["html"])).otherwise(F.col("body"))
+    layout = F.when(is_b, kind).when(src == "movie", F.lit("movie")).otherwise(src)
+    x = html_extract(html, {**_NEXT_HTML, **_COUNT_HTML}, layout=layout)
+    numbered = (
+        F.when(src == "us_coast", F.size(x["hits"]) > 0)
+        .when(src == "fr_soir", _n(x["focus_page"]) < _n(x["last_page"]))
+        .when(is_b & (kind == "episodes"), F.size(x["items"]) == COMIC_B_EPISODES_PER_PAGE)
+        .when(is_b & (kind == "comments"), F.size(x["items"]) == COMIC_B_COMMENTS_PER_PAGE)
+    )
+    return listings.select(
+        "*", numbered.alias("_numbered"), F.lit(None).cast("string").alias("_token"),
+        F.when(src == "movie", x["next_key"]).alias("_key"),
+    )
+
+
+def next_page_requests(listings: DataFrame) -> DataFrame:
+    """For each captured listing page, whether a next page exists and its request.
+
+    Input: successful responses of listing kinds. Output: (seq, source, kind, url, page, meta)
+    of the next request, for listings that have one. Numbered pages step the ``page``
+    parameter; token pages set ``pageToken`` or ``paginationKey``. JSON listings are decided
+    in the JVM; only the HTML listings are handed to the parser.
+    """
+    src, kind = F.col("source"), F.col("kind")
+    page = F.coalesce(_n(F.col("meta")["page"]), _n(urls.query_param(F.col("request_url"), "page")))
+    rows = listings.select("seq", "source", "kind", "request_url", "meta", "body", page.alias("_page"))
+    html_rows = rows.where(_needs_html(src, kind))
+    decided = _json_decisions(rows.where(~_needs_html(src, kind))).unionByName(_html_decisions(html_rows))
+    page = F.col("_page")
+    numbered = F.coalesce(F.col("_numbered"), F.lit(False)) & page.isNotNull()
     base = F.regexp_replace(F.col("request_url"), r"#.*$", "")
     next_url = (
-        F.when(token.isNotNull(), _set_param(base, "pageToken", token))
-        .when(movie_key.isNotNull(), _set_param(base, "paginationKey", movie_key))
-        .when(F.coalesce(numbered, F.lit(False)) & page.isNotNull(), _set_param(base, "page", (page + 1).cast("string")))
+        F.when(F.col("_token").isNotNull(), _set_param(base, "pageToken", F.col("_token")))
+        .when(F.col("_key").isNotNull(), _set_param(base, "paginationKey", F.col("_key")))
+        .when(numbered, _set_param(base, "page", (page + 1).cast("string")))
     )
-    next_page = F.when(numbered & page.isNotNull(), page + 1)
+    next_page = F.when(numbered, page + 1)
     meta = F.when(
         next_page.isNotNull(),
         F.map_concat(F.map_filter(F.col("meta"), lambda k, v: k != "page"),
                      F.create_map(F.lit("page"), next_page.cast("string"))),
     ).otherwise(F.col("meta"))
-    out = listings.select(
+    out = decided.select(
         "seq", "source", "kind", next_url.alias("url"), next_page.cast("int").alias("page"), meta.alias("meta")
     )
     return out.where(F.col("url").isNotNull())

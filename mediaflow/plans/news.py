@@ -12,7 +12,7 @@ from mediaflow.functions import dates, text
 from mediaflow.functions.html import Field, html_extract
 from mediaflow.functions.urls import host_of
 from mediaflow.operators import frontier, news, sinks
-from mediaflow.operators.common import lowest_per_key
+from mediaflow.operators.common import lowest_per_key, spread_for_parsing
 from mediaflow.session import new_run_dir
 from mediaflow.sources import read_table, scan_responses
 
@@ -76,7 +76,7 @@ def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted articles of the ten outlets, before deduplication."""
-    return news.news_articles(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article"))
+    return news.news_articles(spread_for_parsing(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article")))
 
 
 # --- Shared web pages ------------------------------------------------------------------------
@@ -86,7 +86,7 @@ PAGE_RULES = {"title": Field("h1"), "body": Field("article")}
 
 def page_articles(pages: DataFrame) -> DataFrame:
     """Title (first h1) and body (first article element) of each page; pages lacking one drop."""
-    parsed = pages.select("page_id", "url", html_extract("html", PAGE_RULES).alias("x"))
+    parsed = spread_for_parsing(pages).select("page_id", "url", html_extract("html", PAGE_RULES).alias("x"))
     return parsed.where(F.col("x.title").isNotNull() & F.col("x.body").isNotNull()).select(
         "page_id", "url", F.col("x.title").alias("title"), F.col("x.body").alias("body")
     )
