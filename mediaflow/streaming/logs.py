@@ -54,6 +54,9 @@ def error_type(content: str) -> str:
     return lines[-1].split(":", 1)[0] if lines else ""
 
 
+_RECORD_FIELDS = ["line_no", "time", "location", "level", "msg", "content"]
+
+
 class _Fold:
     """One log's open record and counters, loaded from and saved to the group state."""
 
@@ -75,29 +78,37 @@ class _Fold:
             self.items, json.dumps(self.levels), json.dumps(self.responses), json.dumps(self.errors),
         )
 
-    def add(self, rec: list) -> None:
-        """Fold one completed record: [line_no, time, location, level, msg, content]."""
-        _, time, _, level, msg, content = rec
-        self.levels[level] = self.levels.get(level, 0) + 1
-        m = _RESPONSE.match(msg or "")
-        if m:
-            self.responses[m.group(1)] = self.responses.get(m.group(1), 0) + 1
-        if (msg or "").startswith("Scraped from"):
-            self.items += 1
-        if level == "ERROR":
-            t = error_type(content)
-            self.errors[t] = self.errors.get(t, 0) + 1
-        if (msg or "").startswith("Scrapy") and "started" in (msg or ""):
-            self.status, self.start = "run", time
-        elif (msg or "").startswith("Spider closed"):
-            self.status, self.finish = "finish", time
-        self.last = time
+    @staticmethod
+    def _bump(counts: dict, series: pd.Series) -> None:
+        for k, v in series.value_counts().items():
+            counts[str(k)] = counts.get(str(k), 0) + int(v)
+
+    def add(self, done: pd.DataFrame) -> None:
+        """Fold completed records (columns ``_RECORD_FIELDS``, in line order) into the counters."""
+        if done.empty:
+            return
+        msg = done["msg"].fillna("")
+        self._bump(self.levels, done["level"].dropna())
+        self._bump(self.responses, msg.str.extract(_RESPONSE, expand=False).dropna())
+        self.items += int(msg.str.startswith("Scraped from").sum())
+        errors = done[done["level"] == "ERROR"]
+        self._bump(self.errors, errors["content"].fillna("").map(error_type))
+        run = msg.str.startswith("Scrapy") & msg.str.contains("started", regex=False)
+        finish = msg.str.startswith("Spider closed") & ~run
+        markers = done[run | finish]
+        if not markers.empty:
+            self.status = "run" if bool(run[markers.index[-1]]) else "finish"
+        if run.any():
+            self.start = done.loc[run, "time"].iloc[-1]
+        if finish.any():
+            self.finish = done.loc[finish, "time"].iloc[-1]
+        self.last = done["time"].iloc[-1]
 
     def snapshot(self, key: str) -> dict:
         """Statistics including the still-open record, without folding it for good."""
         view = _Fold(self.to_state())
         if view.open is not None:
-            view.add(view.open)
+            view.add(pd.DataFrame([view.open], columns=_RECORD_FIELDS))
         levels = {lv: 0 for lv in _MAIN_LEVELS}
         levels.update(view.levels)
         return {
@@ -109,34 +120,46 @@ class _Fold:
 
 
 def _fold_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, emit_stats: bool):
+    """Extend the open record and close the records the batch completes, with column
+    operations over the batch's lines (one pass per batch, no loop over lines)."""
     fold = _Fold(state.get if state.exists else None)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf[pdf["line_no"] > fold.seen].drop_duplicates("line_no").sort_values("line_no", kind="stable")
     log_id = key[0]
-    done = []
-    for row in pdf.itertuples(index=False):
-        line_no = int(row.line_no)
-        if line_no <= fold.seen:
-            continue
-        fold.seen = line_no
-        if bool(row.is_header):
+    done = pd.DataFrame(columns=_RECORD_FIELDS)
+    if not pdf.empty:
+        fold.seen = int(pdf["line_no"].iloc[-1])
+        header = pdf["is_header"].astype(bool).to_numpy()
+        record = pd.Series(header.cumsum(), index=pdf.index)
+        text = "\n" + pdf["line"].fillna("")
+        lead = text[(record == 0).to_numpy()]
+        if fold.open is not None and not lead.empty:
+            fold.open[5] = fold.open[5] + "".join(lead)
+        if header.any():
+            heads = pdf[header][["line_no", "time", "location", "level", "msg"]].reset_index(drop=True)
+            cont = ~header & (record > 0).to_numpy()
+            content = text[cont].groupby(record[cont]).agg("".join)
+            heads["content"] = content.reindex(range(1, len(heads) + 1)).fillna("").to_numpy()
+            heads["line_no"] = heads["line_no"].astype("int64")
+            closed = heads.iloc[:-1]
             if fold.open is not None:
-                done.append(fold.open)
-                fold.add(fold.open)
-            fold.open = [line_no, row.time, row.location, row.level, row.msg, ""]
-        elif fold.open is not None:
-            fold.open[5] = fold.open[5] + "\n" + row.line
+                closed = pd.concat([pd.DataFrame([fold.open], columns=_RECORD_FIELDS), closed], ignore_index=True)
+            done = closed
+            fold.add(done)
+            fold.open = heads.iloc[-1].tolist()
+            fold.open[0] = int(fold.open[0])
     state.update(fold.to_state())
     if emit_stats:
-        out = [fold.snapshot(log_id)] if fold.open is not None or done or fold.last is not None else []
+        out = [fold.snapshot(log_id)] if fold.open is not None or fold.last is not None else []
+        frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
     else:
-        out = [
-            dict(zip(["line_no", "time", "location", "level", "msg", "content"], rec), kind="record", log_id=log_id)
-            for rec in done
-        ]
+        frame = done.assign(kind="record", log_id=log_id)
         if fold.open is not None:
-            out.append(dict(zip(["line_no", "time", "location", "level", "msg", "content"], fold.open),
-                            kind="open", log_id=log_id))
-    frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
+            frame = pd.concat(
+                [frame, pd.DataFrame([fold.open], columns=_RECORD_FIELDS).assign(kind="open", log_id=log_id)],
+                ignore_index=True,
+            )
+        frame = frame.reindex(columns=_OUT_COLUMNS)
     for col in ("line_no", "items"):
         frame[col] = frame[col].astype("Int64")
     yield frame
