@@ -123,18 +123,18 @@ def news_hits_json(responses: DataFrame) -> DataFrame:
     df = responses.where(
         (F.col("kind") == "listing") & F.col("source").isin(JSON_LISTING_SOURCES)
     ).select("seq", "source", "meta", "body")
-    hits, total, status = None, None, None
+    # One CASE yields (hits, total, status) together, so each body is decoded once.
+    parsed_listing = None
     for source in JSON_LISTING_SOURCES:
-        h, t, s = _json_listing(source, F.col("body"))
+        h, t, st = _json_listing(source, F.col("body"))
+        value = F.struct(h.alias("hits"), t.alias("total"), st.alias("api_status"))
         cond = F.col("source") == source
-        hits = F.when(cond, h) if hits is None else hits.when(cond, h)
-        total = F.when(cond, t) if total is None else total.when(cond, t)
-        status = F.when(cond, s) if status is None else status.when(cond, s)
+        parsed_listing = F.when(cond, value) if parsed_listing is None else parsed_listing.when(cond, value)
     parsed = _listing_context(df).select(
-        "seq", "source", "keyword", "page",
-        hits.alias("hits"),
-        total.try_cast("bigint").alias("total"),
-        status.alias("api_status"),
+        "seq", "source", "keyword", "page", parsed_listing.alias("x"),
+    ).select(
+        "seq", "source", "keyword", "page", "x.hits",
+        F.col("x.total").try_cast("bigint").alias("total"), "x.api_status",
     )
     out = parsed.select(
         "seq", "source", "keyword", "page", F.posexplode("hits").alias("pos", "hit"),
