@@ -197,26 +197,56 @@ def error_groups(records: DataFrame) -> DataFrame:
     ).select("log_id", "error_type", "errors", F.col("_tb.content").alias("tracebacks"))
 
 
-def _as_map(prefix: str) -> Column:
-    entries = F.filter(F.col("_m"), lambda e: e["name"].startswith(prefix))
+def _as_map(entries: Column, prefix: str) -> Column:
+    chosen = F.filter(entries, lambda e: e["name"].startswith(prefix))
     return F.map_from_entries(
-        F.transform(entries, lambda e: F.struct(F.substring(e["name"], len(prefix) + 1, 1 << 30), e["count"]))
+        F.transform(chosen, lambda e: F.struct(F.substring(e["name"], len(prefix) + 1, 1 << 30), e["count"]))
     ).cast("map<string,bigint>")
 
 
 def log_report(records: DataFrame) -> DataFrame:
-    """One row per log: status and times, items, and the level, response and error count maps."""
-    metrics = metric_counts(records)
-    maps = metrics.groupBy("log_id").agg(F.collect_list(F.struct("name", "count")).alias("_m"))
-    maps = maps.select(
-        "log_id",
-        _as_map("level.").alias("level_counts"),
-        _as_map("response.").alias("response_counts"),
-        _as_map("error.").alias("error_counts"),
+    """One row per log: status and times, items, and the level, response and error count maps.
+
+    Two aggregations over narrow rows: counts per (log, metric name), where one extra name per
+    record carries its run markers, then one row per log; the main levels are zero-filled by
+    map expressions, so no second pass over the records and no join is needed.
+    """
+    msg = F.col("msg")
+    marker = _marker(msg)
+    at = F.col("line_no")
+    names = F.array(
+        F.lit("_run"),
+        F.concat(F.lit("level."), F.col("level")),
+        F.when(msg.rlike(_RESPONSE), F.concat(F.lit("response."), F.regexp_extract(msg, _RESPONSE, 1))),
+        F.when(F.col("level") == "ERROR", F.concat(F.lit("error."), error_type(F.col("content")))),
+    )
+    per_name = records.select(
+        "log_id", "line_no", "time", marker.alias("marker"),
+        F.coalesce(msg.startswith("Scraped from"), F.lit(False)).alias("scraped"),
+        F.explode(F.filter(names, lambda n: n.isNotNull())).alias("name"),
+    ).groupBy("log_id", "name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.max_by("marker", F.when(F.col("marker").isNotNull(), at)).alias("status"),
+        F.max_by("time", F.when(F.col("marker") == "run", at)).alias("start_time"),
+        F.max_by("time", F.when(F.col("marker") == "finish", at)).alias("finish_time"),
+        F.max_by("time", at).alias("last_time"),
+        F.count_if("scraped").alias("items"),
+    )
+    run = F.struct("status", "start_time", "finish_time", "last_time", "items")
+    per_log = per_name.groupBy("log_id").agg(
+        F.max(F.when(F.col("name") == "_run", run)).alias("run"),
+        F.collect_list(F.struct("name", "count")).alias("_m"),
     )
-    return run_status(records).join(maps, "log_id").select(
-        "log_id", "status", "start_time", "finish_time", "last_time", "items",
-        "level_counts", "response_counts", "error_counts",
+    zeros = F.create_map(*[x for lv in MAIN_LEVELS for x in (F.lit(lv), F.lit(0).cast("bigint"))])
+    levels = _as_map(F.col("_m"), "level.")
+    missing = F.map_filter(zeros, lambda k, v: ~F.array_contains(F.map_keys(levels), k))
+    return per_log.select(
+        "log_id",
+        F.coalesce(F.col("run.status"), F.lit("ready")).alias("status"),
+        "run.start_time", "run.finish_time", "run.last_time", "run.items",
+        F.map_concat(levels, missing).alias("level_counts"),
+        _as_map(F.col("_m"), "response.").alias("response_counts"),
+        _as_map(F.col("_m"), "error.").alias("error_counts"),
     )
 
 
