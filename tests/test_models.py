@@ -200,3 +200,13 @@ def test_log_summary_matches_report(spark, data_root, scale):
                 want.add((lid, prefix + k, str(v)))
     got = {(r["log_id"], r["name"], r["value"]) for r in rows(logs.log_summary(spark, sf))}
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 7])
+def test_repeated_titles_chunked_equals_whole(spark, sf_small, chunk):
+    from mediaflow.operators import forum
+
+    posts = forum.forum_posts(forum.first_capture(spark.read.parquet(f"{sf_small}/raw_submissions.parquet")))
+    whole = {r["post_id"] for r in forum.drop_repeated_titles(posts).collect()}
+    chunked = {r["post_id"] for r in forum.drop_repeated_titles(posts, chunk=chunk).collect()}
+    assert chunked == whole
