@@ -104,3 +104,9 @@ def url_identity(url: Column | str) -> Column:
         F.regexp_extract(u, _PARTS, 3).alias("path"),
         F.array_sort(params).alias("params"),
     )
+
+
+def url_key(url: Column | str) -> Column:
+    """A compact join key for ``url_identity``: the SHA-256 of its JSON text. Shuffles and
+    hash tables then carry 64 hex characters instead of the whole decoded URL."""
+    return F.sha2(F.to_json(url_identity(url)), 256)

@@ -192,10 +192,10 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("pos").alias("_pos"),
     )
     candidates = first.withColumn("_pos", F.lit(0)).unionByName(nxt.withColumn("_pos", F.lit(0))).unionByName(articles)
-    ident = F.to_json(urls.url_identity(F.col("url")))
+    ident = urls.url_key(F.col("url"))
     issued = read_table(spark, data_dir, "requests").select(F.col("url").alias("_u"))
     fetched = read_table(spark, data_dir, "responses").select(F.col("request_url").alias("_u"))
-    known = issued.unionByName(fetched).select(F.to_json(urls.url_identity(F.col("_u"))).alias("_id")).distinct()
+    known = issued.unionByName(fetched).select(urls.url_key(F.col("_u")).alias("_id")).distinct()
     fresh = candidates.withColumn("_id", ident).join(known, "_id", "left_anti")
     best = lowest_per_key(fresh.withColumn("_order", F.coalesce(F.col("parent_seq"), F.lit(-1))), ["_id"],
                           ["origin", "_order", "_pos"], ["parent_seq", "source", "kind", "url", "page", "meta"])
