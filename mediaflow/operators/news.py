@@ -430,15 +430,21 @@ def dedup_articles(articles: DataFrame, order_by: str = "seq") -> DataFrame:
     return lowest_per_key(cleaned, ["hash"], [order_by], others)
 
 
-def split_rejects(df: DataFrame, required: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Split rows on required fields: (accepted, rejects), each with ``accepted`` and ``reason``.
+def tag_rejects(df: DataFrame, required: list[tuple[str, str]]) -> DataFrame:
+    """Add ``reason`` (the first missing required field's reason, else null) and ``accepted``.
 
-    ``required`` lists (column, reason) pairs in test order; the first null column gives the
-    reason. Every input row lands in exactly one branch.
+    ``required`` lists (column, reason) pairs in test order; a null column is missing.
     """
     reason = None
     for col, why in required:
         cond = F.col(col).isNull()
         reason = F.when(cond, F.lit(why)) if reason is None else reason.when(cond, F.lit(why))
-    tagged = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def split_rejects(df: DataFrame, required: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Split rows on required fields: (accepted, rejects), each with ``accepted`` and ``reason``.
+    Every input row lands in exactly one branch. To compute the input once for both branches,
+    write ``tag_rejects`` partitioned by ``accepted`` instead."""
+    tagged = tag_rejects(df, required)
     return tagged.where(F.col("accepted")), tagged.where(~F.col("accepted"))

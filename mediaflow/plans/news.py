@@ -153,23 +153,19 @@ def join_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """us_record article pages split into accepted ones and rejects lacking a required element.
 
-    Both branches are written to their own folder; the returned rows are both read back.
+    One pass parses each page once and writes both branches, partitioned by ``accepted`` into
+    ``accepted=true`` and ``accepted=false`` folders; the returned rows are both read back.
     """
     out_dir = out_dir or new_run_dir(spark, "split-rejects")
     pages = scan_responses(spark, data_dir, "us_record", "article").select("seq", "url", "body")
     found = pages.select("seq", "url", html_extract("body", RECORD_REQUIRED_RULES).alias("x"))
-    good, rejects = news.split_rejects(
+    tagged = news.tag_rejects(
         found.select("seq", "url", "x.headline", "x.body"),
         [("headline", "missing headline"), ("body", "missing body")],
-    )
-    good = good.select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
-    rejects = rejects.select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
-    good.write.mode("errorifexists").parquet(os.path.join(out_dir, "accepted"))
-    rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected"))
-    read = spark.read.schema("seq bigint, url string, accepted boolean, reason string")
-    return read.parquet(os.path.join(out_dir, "accepted")).unionByName(
-        read.parquet(os.path.join(out_dir, "rejected"))
-    )
+    ).select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
+    path = os.path.join(out_dir, "us_record_pages")
+    tagged.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    return spark.read.parquet(path).select("seq", "url", "accepted", "reason")
 
 
 NEWS_ARTICLE_COLUMNS = ["hash", "outlet_id", "keyword", "date", "title", "body", "url"]
