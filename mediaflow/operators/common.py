@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def lowest_per_key(
@@ -72,9 +73,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
     """One row per key among rows that are whole copies of each other (for example a replayed
-    capture that repeats its ``seq``); which copy survives does not matter."""
+    capture that repeats its ``seq``); which copy survives does not matter.
+
+    Copies are removed with ``distinct``: every column is a grouping key of a hash aggregate,
+    combined on the map side, so wide text columns never go through a sort-based aggregate.
+    Tables with a map column (maps cannot be grouping keys) fall back to deduplicating on the
+    key.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
