@@ -1,10 +1,11 @@
 """Operators shared by every domain: first-arrival dedup, insert-if-absent joins and unions.
 
 "First" always means the lowest value of an explicit order column (``seq`` for captures), never
-whatever row a shuffle happens to deliver first. Winners are chosen with ``min_by`` inside a hash
-aggregate, which Spark computes partially on the map side: a hot key (one account writing a tenth
+whatever row a shuffle happens to deliver first. Winners are chosen with ``min_by`` inside an
+aggregate that Spark computes partially on the map side: a hot key (one account writing a tenth
 of all rows) is reduced to one row per partition before the shuffle, so skew never lands whole on
-one task, and no sort is needed, unlike a ``row_number`` window.
+one task, unlike a ``row_number`` window, which sends every row of a key to one task. (The
+carried row holds text, so Spark runs it as a sort-based aggregate, which spills as needed.)
 """
 
 from __future__ import annotations
