@@ -7,6 +7,8 @@ so the calendar day is the one printed on the page, with no shift to UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,25 @@ def first_chars_date(col: Column | str, n: int = 10, pattern: str = "yyyy-MM-dd"
 
 
 def parse_utc_timestamp(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """A zoneless text time read as UTC (the session time zone is UTC)."""
-    return F.try_to_timestamp(_c(col), F.lit(pattern))
+    """A zoneless text time read as UTC, whatever the session time zone: the text is parsed
+    with an explicit +00:00 offset."""
+    return F.try_to_timestamp(F.concat(_c(col), F.lit("+00:00")), F.lit(pattern + "XXX"))
+
+
+def utc_instant(value: dt.datetime | dt.date) -> Column:
+    """A literal instant for a wall-clock time (or midnight of a date) in UTC, independent of
+    the session and of the Python process time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    text = value.strftime("%Y-%m-%d %H:%M:%S")
+    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, computed from epoch microseconds so the session time
+    zone plays no part."""
+    days = F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def epoch_seconds(col: Column | str) -> Column:

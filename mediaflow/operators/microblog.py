@@ -133,7 +133,7 @@ def first_per_tweet(rows: DataFrame) -> DataFrame:
 def in_period(df: DataFrame, begin, end) -> DataFrame:
     """Rows whose ``datestamp`` read as UTC lies in [begin, end); unreadable times drop."""
     ts = dates.parse_utc_timestamp("datestamp")
-    return df.where(ts.isNotNull() & (ts >= F.lit(begin)) & (ts < F.lit(end)))
+    return df.where(ts.isNotNull() & (ts >= dates.utc_instant(begin)) & (ts < dates.utc_instant(end)))
 
 
 def located_keyword_tweets(raw: DataFrame, circles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mediaflow import schemas
 from mediaflow.functions import dates, text
@@ -238,10 +239,17 @@ def filter_date_range(
     df: DataFrame, col: str, begin: dt.date | dt.datetime, end: dt.date | dt.datetime,
     closed: bool = False,
 ) -> DataFrame:
-    """Keep rows with ``col`` in [begin, end) (or [begin, end] when ``closed``); nulls drop."""
+    """Keep rows with ``col`` in [begin, end) (or [begin, end] when ``closed``); nulls drop.
+
+    For a timestamp column the bounds are instants of UTC wall-clock times; for a date column
+    they are calendar days.
+    """
     c = F.col(col)
-    upper = (c <= F.lit(end)) if closed else (c < F.lit(end))
-    return df.where(c.isNotNull() & (c >= F.lit(begin)) & upper)
+    is_ts = isinstance(df.schema[col].dataType, T.TimestampType)
+    lo = dates.utc_instant(begin) if is_ts else F.lit(begin)
+    hi = dates.utc_instant(end) if is_ts else F.lit(end)
+    upper = (c <= hi) if closed else (c < hi)
+    return df.where(c.isNotNull() & (c >= lo) & upper)
 
 
 def take_until_older(hits: DataFrame, begin: dt.date, group: list[str] | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def region_keyword_tweet_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Located non-retweet keyword tweets per region, keyword and UTC day: tweets and users."""
     located = mb.located_keyword_tweets(_raw(spark, data_dir), read_table(spark, data_dir, "circles"))
     first = mb.first_per_tweet(located)
-    day = F.to_date(dates.parse_utc_timestamp("datestamp"))
+    day = dates.utc_date(dates.parse_utc_timestamp("datestamp"))
     return (
         first.select(F.col("geo").alias("region"), F.col("search").alias("keyword"), day.alias("day"), "id", "user_id")
         .where(F.col("day").isNotNull())
