@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as a Unicode-aware strip sees it: every White_Space code point plus the
-# information separators U+001C to U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_EDGE_WS = rf"(?U)\A{_WS}+|{_WS}+\z"
-
 # Code points outside the Basic Multilingual Plane (emoji, rare Han characters).
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
 
@@ -17,9 +12,16 @@ _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
 DELETION_MARKERS = ["[deleted]", "[removed]"]
 
 
+# Every character Python's str.strip() removes (str.isspace): Unicode white space and the
+# information separators U+001C to U+001F.
+WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
 def ustrip(col: Column | str) -> Column:
-    """Remove Unicode white space from both ends; inner runs stay."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    """Remove Unicode white space from both ends; inner runs stay. ``btrim`` with the set of
+    white-space characters looks only at the ends, unlike a regular expression that tries
+    every inner run of a long text."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def strip_astral(col: Column | str) -> Column:
