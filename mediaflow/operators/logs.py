@@ -61,11 +61,12 @@ def header_fields(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their header flag and header fields (null fields on continuation lines)."""
-    parsed = lines.select("log_id", "line_no", "line", header_fields(F.col("line")).alias("_h"))
+    """Lines with their header flag and header fields (null fields on continuation lines);
+    every input column is kept."""
+    parsed = lines.select("*", header_fields(F.col("line")).alias("_h"))
     h = F.col("_h")
     return parsed.select(
-        "log_id", "line_no", "line",
+        *lines.columns,
         h["is_header"].alias("is_header"),
         F.when(h["is_header"], h["time"]).alias("time"),
         F.when(h["is_header"], h["location"]).alias("location"),
@@ -74,15 +75,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def chunk_lines_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Lines with their chunk number, shuffled once by (log, chunk)."""
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
+    return lines.withColumn("_chunk", chunk).repartition("log_id", "_chunk")
+
+
 def assign_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Add ``record_no``: the line number of the header each line belongs to (its own for a
     header); null for lines before a log's first header.
 
-    Lines are shuffled once, by (log, chunk). Both the per-chunk summary and the per-chunk
-    running max read that one shuffle, so the lines are parsed and moved once.
+    Lines are shuffled once, by (log, chunk) (already done when ``_chunk`` is present). Both
+    the per-chunk summary and the per-chunk running max read that one shuffle, so the lines
+    are moved once.
     """
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
-    with_chunk = parsed.withColumn("_chunk", chunk).repartition("log_id", "_chunk")
+    with_chunk = parsed if "_chunk" in parsed.columns else chunk_lines_of(parsed, chunk_lines)
     head_line = F.when(F.col("is_header"), F.col("line_no"))
     chunks = with_chunk.groupBy("log_id", "_chunk").agg(F.max(head_line).alias("_last_head"))
     earlier = Window.partitionBy("log_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +112,9 @@ def log_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     ``content`` is each continuation line prefixed with a newline, in line order ('' when none).
     Orphan lines before a log's first header are rejected. Whole copies of a line count once.
     """
-    assigned = assign_records(parse_lines(lines), chunk_lines).where(F.col("record_no").isNotNull())
+    # Shuffle the raw lines, then parse: the parse runs spread over all (log, chunk) tasks.
+    chunked = chunk_lines_of(lines.select("log_id", "line_no", "line"), chunk_lines)
+    assigned = assign_records(parse_lines(chunked), chunk_lines).where(F.col("record_no").isNotNull())
     header = F.struct("time", "location", "level", "msg")
     cont = F.when(~F.col("is_header"), F.struct("line_no", "line"))
     grouped = assigned.groupBy("log_id", "record_no").agg(
