@@ -48,3 +48,16 @@ def test_feed_round_trip(spark, scratch):
     back = sinks.read_feed(spark, path, "post_id string, title string, comments string", "csv")
     parsed = back.selectExpr("post_id", "title", f"from_json(comments, '{schema.split(', ', 2)[2].split(' ', 1)[1]}') AS comments")
     assert [tuple(r) for r in parsed.collect()] == [tuple(r) for r in df.collect()]
+
+
+def test_json_and_xml_feeds_round_trip(spark, scratch):
+    # A made-up post with a one-element comment list and a null body.
+    rows = [("p1", "t", [("c1", None, dt.datetime(2020, 1, 1, 12))]), ("p2", "u", [])]
+    schema = "post_id string, title string, comments array<struct<comment_id:string,body:string,date:timestamp>>"
+    df = spark.createDataFrame(rows, schema)
+    for fmt in ("json", "xml"):
+        path = os.path.join(scratch, fmt)
+        sinks.export_feed(df, path, fmt)
+        back = sinks.read_feed(spark, path, schema, fmt)
+        got = sorted((r["post_id"], r["title"], [tuple(c) for c in (r["comments"] or [])]) for r in back.collect())
+        assert got == [("p1", "t", [("c1", None, dt.datetime(2020, 1, 1, 12))]), ("p2", "u", [])], fmt
