@@ -255,12 +255,13 @@ def filter_date_range(
 def take_until_older(hits: DataFrame, begin: dt.date, group: list[str] | None = None) -> DataFrame:
     """In newest-first listings, keep hits until the first one dated before ``begin``.
 
-    Order within a group is (page, seq, pos); a null date counts as older. Instead of a running
+    Groups are (source, keyword) by default; order within a group is (page, seq, pos); a null
+    date counts as older. Instead of a running
     window over each group (one task per keyword, however hot), the first older hit of each group
     is found with a partial aggregate and the hits before it are kept by a join on the
     one-row-per-group cutoff table.
     """
-    group = ["keyword"] if group is None else group
+    group = ["source", "keyword"] if group is None else group
     order = F.struct(
         F.coalesce(F.col("page"), F.lit(2**31 - 1)).alias("page"), F.col("seq"), F.col("pos")
     )
