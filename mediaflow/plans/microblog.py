@@ -113,7 +113,9 @@ def tweet_keyword_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     the tweet-keyword links of newly written tweets, and the user table."""
     out_dir = out_dir or new_run_dir(spark, "keyword")
     located = mb.located_keyword_tweets(_raw(spark, data_dir), read_table(spark, data_dir, "circles"))
-    located = located.persist()
+    # Three tables are built from the located rows; a reliable checkpoint in the shared folder
+    # computes them once and lets a lost executor's work be read back instead of recomputed.
+    located = located.checkpoint(eager=True)
     first = mb.first_per_tweet(located)
     stored = mb.stored_tweet_columns(first)
     tweet_path = os.path.join(out_dir, "tweet")
@@ -130,7 +132,6 @@ def tweet_keyword_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     links = lowest_per_key(links, ["tweet_id", "keyword"], ["seq"], ["date"])
     links.select("tweet_id", "keyword", "date").write.mode("append").parquet(os.path.join(out_dir, "tweet_keyword"))
     _ingest(_users(first), out_dir, "tweet_user", "user_id", USER_COLUMNS)
-    located.unpersist()
     return tweets
 
 
