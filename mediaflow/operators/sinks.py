@@ -58,12 +58,13 @@ def append_new(
 
 def write_jdbc(
     df: DataFrame, url: str, table: str, key: list[str] | str, properties: dict | None = None,
-    batch_size: int = 1000, order_by: str | list[str] | None = None,
+    batch_size: int = 1000, order_by: str | list[str] | None = None, max_connections: int = 8,
 ) -> None:
     """The same insert-if-absent contract against a relational table.
 
     Existing keys are read once with a projected query, removed by an anti join on the cluster,
-    and only new rows are inserted, in JDBC batches of ``batch_size``.
+    and only new rows are inserted, in JDBC batches of ``batch_size`` over at most
+    ``max_connections`` connections, so a large write cannot flood the database.
     """
     keys = [key] if isinstance(key, str) else list(key)
     props = dict(properties or {})
@@ -82,6 +83,7 @@ def write_jdbc(
     (
         rows.write.mode("append")
         .option("batchsize", str(batch_size))
+        .option("numPartitions", str(max_connections))
         .jdbc(url, table, properties=props)
     )
 
