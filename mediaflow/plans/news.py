@@ -185,7 +185,10 @@ def news_article_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
         news.filter_valid_hits(news.news_hits_json(listings)).unionByName(news.news_hits_html(listings))
     )
     wanted = hits.select(F.col("url").alias("request_url")).distinct()
-    pages = scan_responses(spark, data_dir, news.NEWS_SOURCES, "article").join(wanted, "request_url", "left_semi")
+    # The wanted URLs are few next to the pages, so adaptive execution broadcasts them and the
+    # pages keep their scan tasks for the parse.
+    scan = spread_for_parsing(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article"))
+    pages = scan.join(wanted, "request_url", "left_semi")
     articles = news.news_articles(pages)
     jobs = read_table(spark, data_dir, "jobs")
     seeds = frontier.expand_seeds(jobs).where(F.col("seed_type") == "keyword").select("job_id", "source", F.col("seed").alias("keyword"))
