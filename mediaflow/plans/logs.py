@@ -119,3 +119,39 @@ SELECT log_id,
        arg_max(time, line_no) AS last_time
 FROM typed GROUP BY log_id
 """
+
+_RUN = _RECORDS + """,
+run AS (
+  SELECT log_id,
+         coalesce(arg_max(marker, line_no) FILTER (WHERE marker IS NOT NULL), 'ready') AS status,
+         arg_max(time, line_no) FILTER (WHERE marker = 'run') AS start_time,
+         arg_max(time, line_no) FILTER (WHERE marker = 'finish') AS finish_time,
+         arg_max(time, line_no) AS last_time,
+         count(*) FILTER (WHERE starts_with(msg, 'Scraped from')) AS items
+  FROM typed GROUP BY log_id),
+metrics AS (
+  SELECT log_id, 'level.' || level AS name, count(*) AS n FROM records GROUP BY ALL
+  UNION ALL SELECT DISTINCT log_id, 'level.' || unnest(['ERROR', 'WARNING', 'INFO', 'DEBUG']), 0 FROM records
+  UNION ALL SELECT log_id, 'response.' || regexp_extract(msg, '^Crawled \\((\\d{3})\\)', 1), count(*) FROM records
+            WHERE regexp_matches(msg, '^Crawled \\(\\d{3}\\)') GROUP BY ALL
+  UNION ALL SELECT log_id, 'error.' || error_type, count(*) FROM errs GROUP BY ALL),
+counted AS (SELECT log_id, name, sum(n)::BIGINT AS n FROM metrics GROUP BY ALL)
+"""
+
+LOG_SUMMARY_SQL = _RUN + """
+SELECT log_id, 'status' AS name, status AS value FROM run
+UNION ALL SELECT log_id, 'start_time', strftime(start_time, '%Y-%m-%d %H:%M:%S') FROM run
+UNION ALL SELECT log_id, 'finish_time', strftime(finish_time, '%Y-%m-%d %H:%M:%S') FROM run
+UNION ALL SELECT log_id, 'last_time', strftime(last_time, '%Y-%m-%d %H:%M:%S') FROM run
+UNION ALL SELECT log_id, 'items', items::VARCHAR FROM run
+UNION ALL SELECT log_id, name, n::VARCHAR FROM counted
+"""
+
+CRAWL_LOG_REPORT_SQL = _RUN + """
+SELECT r.log_id, r.status, r.start_time, r.finish_time, r.last_time, r.items,
+  map_from_entries(coalesce(list((substr(c.name, 7), c.n)) FILTER (WHERE starts_with(c.name, 'level.')), [])) AS level_counts,
+  map_from_entries(coalesce(list((substr(c.name, 10), c.n)) FILTER (WHERE starts_with(c.name, 'response.')), [])) AS response_counts,
+  map_from_entries(coalesce(list((substr(c.name, 7), c.n)) FILTER (WHERE starts_with(c.name, 'error.')), [])) AS error_counts
+FROM run r JOIN counted c USING (log_id)
+GROUP BY ALL
+"""
