@@ -262,3 +262,14 @@ WHERE url IS NOT NULL AND CASE
   WHEN source IN ('sg_strait', 'jp_morning', 'jp_sun') THEN date IS NOT NULL
   ELSE true END
 """
+
+ATTACH_CONTEXT_SQL = _JSON_LISTINGS + """,
+best AS (
+  SELECT url, keyword, arg_min(title, (seq, pos)) AS listing_title, arg_min(date, (seq, pos)) AS listing_date
+  FROM hits WHERE source IN ('us_record', 'jp_morning') AND url IS NOT NULL GROUP BY url, keyword),
+arts AS (
+  SELECT DISTINCT seq, source, request_url, url FROM responses
+  WHERE kind = 'article' AND status BETWEEN 200 AND 299 AND source IN ('us_record', 'jp_morning'))
+SELECT a.seq, a.source, a.url, b.keyword, b.listing_title, b.listing_date
+FROM arts a JOIN best b ON b.url = a.request_url
+"""
