@@ -96,7 +96,9 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     and is returned untouched, so no big shuffle is ever added. Call it on a scan (counting
     a scan's splits plans it without running anything), not on the output of a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes no partitions to count
+        return df
+    return df.repartition(target) if splits < target else df

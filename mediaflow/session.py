@@ -46,20 +46,27 @@ def work_root(spark: SparkSession) -> str:
     without it is refused. Only a local session (tests) without it gets a fresh local folder,
     registered as its checkpoint folder.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get(_WORK_KEY, None)
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_WORK_KEY, None)
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
         root = tempfile.mkdtemp(prefix="mediaflow-")
         spark.conf.set(_WORK_KEY, root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        context.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 # Where a locally chosen work folder is remembered for the rest of the session.
 _WORK_KEY = "mediaflow.work.dir"
 
