@@ -61,24 +61,33 @@ class _El:
         self.classes = set(attrs.get("class", "").split())
 
     def iter(self):
-        """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, _El):
-                yield child
-                yield from child.iter()
+        """Descendant elements in document order (an explicit stack: pages full of unclosed
+        tags nest deeper than Python's recursion limit)."""
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, _El):
+                    yield child
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
 
     def text(self) -> str:
+        """Descendant text in document order, leaving out scripts, styles and templates."""
         parts: list[str] = []
-        self._collect(parts)
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, str):
+                    parts.append(child)
+                elif child.tag not in _NOT_TEXT:
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
         return "".join(parts)
 
-    def _collect(self, parts: list[str]) -> None:
-        for child in self.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag not in _NOT_TEXT:
-                child._collect(parts)
-
     def own_texts(self) -> list[str]:
         return [c for c in self.children if isinstance(c, str)]
 

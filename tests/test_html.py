@@ -50,3 +50,10 @@ def test_rules_through_spark(spark):
     assert [(i["id"], i["label"]) for i in rows[0]["items"]] == [("7", "e1"), ("8", "e2")]
     assert rows[1]["title"] is None
     assert rows[2]["all"] == "" and rows[2]["items"] == []
+
+
+def test_deeply_nested_unclosed_tags():
+    # A made-up broken page: thousands of unclosed tags nest deeper than Python's recursion limit.
+    page = "<div>" * 5000 + "<p class='x'>deep &amp; text</p><script>skip</script>tail"
+    assert first_text(page, "p.x") == "deep & text"
+    assert first_text(page, "div") == "deep & texttail"
