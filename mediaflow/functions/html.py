@@ -139,11 +139,27 @@ class _TreeBuilder(HTMLParser):
                 return
 
 
+# Markup declarations ("<!...") other than comments, CDATA and doctypes; the standard parser
+# rejects some of them, so a page that fails is parsed again with them escaped as text.
+_ODD_DECLARATION = re.compile(r"<!(?!--|\[CDATA\[|doctype)", re.IGNORECASE)
+
+
 def parse_html(html: str) -> _El:
-    """Parse a page into a tree; unclosed and stray tags are tolerated."""
+    """Parse a page into a tree; unclosed and stray tags are tolerated, and a page the parser
+    rejects never fails the job: it is parsed again with odd declarations escaped, and at
+    worst the tree built so far is used."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+        return builder.root
+    except Exception:
+        builder = _TreeBuilder()
+    try:
+        builder.feed(_ODD_DECLARATION.sub("&lt;!", html))
+        builder.close()
+    except Exception:
+        pass
     return builder.root
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from mediaflow.functions.html import SCOPE, Field, Records, html_extract, parse_html, Selector
 
 
@@ -57,3 +60,16 @@ def test_deeply_nested_unclosed_tags():
     page = "<div>" * 5000 + "<p class='x'>deep &amp; text</p><script>skip</script>tail"
     assert first_text(page, "p.x") == "deep & text"
     assert first_text(page, "div") == "deep & texttail"
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="<>!/[]-'\"=abdivp&#;x?CDAT \n", max_size=80))
+def test_parser_never_fails(page):
+    root = parse_html(page)
+    Selector("div p").select(root)
+    for el in root.iter():
+        el.text()
+
+
+def test_rejected_declaration_is_kept_as_text():
+    assert first_text("<h1>a <![weird b</h1><p>x</p>", "h1") == "a <![weird b"
