@@ -96,7 +96,9 @@ def within_regions(points: DataFrame, circles: DataFrame, lat: str = "lat", lon:
     tested by great-circle distance, so each point meets only the few circles of its band
     instead of every circle. Rows without both coordinates drop.
     """
-    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn(
+    # Only real coordinates can lie in a circle; NaN or out-of-range values never match.
+    usable = F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-360.0, 360.0)
+    located = points.where(F.coalesce(usable, F.lit(False))).withColumn(
         "_band", F.floor(F.col(lat) / _BAND_DEG).cast("int")
     )
     bands = bounded_broadcast(_circle_bands(circles))
