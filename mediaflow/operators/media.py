@@ -130,6 +130,9 @@ TAP_COMMENT_RULES = {
     }),
 }
 
+# Episode numbers generated per block when a series lists episodes 1 to n.
+EPISODE_BLOCK = 10_000
+
 # Language and country the second platform serves its comments in.
 TAP_LANG, TAP_COUNTRY = "en", "US"
 
@@ -202,8 +205,15 @@ def comic_episodes(responses: DataFrame) -> DataFrame:
     )
     # Every capture lists episodes 1 to its latest number; together that is 1 to the largest.
     latest = pages.where(F.col("webtoon_id").isNotNull()).groupBy("webtoon_id").agg(F.max("latest").alias("n"))
-    numbered = latest.where(F.col("n") >= 1).select(
-        "webtoon_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("n"),
+    # Numbers are generated in blocks, so no single array grows with a (possibly dirty) count.
+    block = F.lit(EPISODE_BLOCK).cast("bigint")
+    blocks = latest.where(F.col("n") >= 1).select(
+        "webtoon_id", F.col("n").cast("bigint").alias("n"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / block))).alias("b"),
+    )
+    numbered = blocks.select(
+        "webtoon_id",
+        F.explode(F.sequence(F.col("b") * block + 1, F.least((F.col("b") + 1) * block, F.col("n")))).alias("n"),
     ).select(
         "webtoon_id", F.col("n").cast("string").alias("episode_no"),
         F.lit(None).cast("string").alias("episode_id"),
