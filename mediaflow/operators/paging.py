@@ -137,6 +137,8 @@ _COUNT_HTML = {
     "comments": {"items": Records("div.body__row", {"id": Field("a.info__button", attr="data-id")})},
 }
 
+# The us_coast result pages number themselves with this parameter; others use "page".
+US_COAST_PAGE_PARAM = "p"
 # Result pages the us_record API serves per keyword at most.
 US_RECORD_MAX_PAGES = 100
 # Hits per page of the jp_sun API; more pages follow while the total exceeds pages x size.
@@ -220,6 +222,7 @@ def next_page_requests(listings: DataFrame) -> DataFrame:
     next_url = (
         F.when(F.col("_token").isNotNull(), _set_param(base, "pageToken", F.col("_token")))
         .when(F.col("_key").isNotNull(), _set_param(base, "paginationKey", F.col("_key")))
+        .when(numbered & (src == "us_coast"), _set_param(base, US_COAST_PAGE_PARAM, (page + 1).cast("string")))
         .when(numbered, _set_param(base, "page", (page + 1).cast("string")))
     )
     next_page = F.when(numbered, page + 1)
