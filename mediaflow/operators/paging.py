@@ -137,6 +137,8 @@ _COUNT_HTML = {
     "comments": {"items": Records("div.body__row", {"id": Field("a.info__button", attr="data-id")})},
 }
 
+# The jp_sun search carries its page inside a JSON query value.
+_JSON_PAGE = r'"p":\s*\d+'
 # The us_coast result pages number themselves with this parameter; others use "page".
 US_COAST_PAGE_PARAM = "p"
 # Result pages the us_record API serves per keyword at most.
@@ -223,6 +225,8 @@ def next_page_requests(listings: DataFrame) -> DataFrame:
         F.when(F.col("_token").isNotNull(), _set_param(base, "pageToken", F.col("_token")))
         .when(F.col("_key").isNotNull(), _set_param(base, "paginationKey", F.col("_key")))
         .when(numbered & (src == "us_coast"), _set_param(base, US_COAST_PAGE_PARAM, (page + 1).cast("string")))
+        .when(numbered & (src == "jp_sun") & base.rlike(_JSON_PAGE),
+              F.regexp_replace(base, _JSON_PAGE, F.concat(F.lit('"p": '), (page + 1).cast("string"))))
         .when(numbered, _set_param(base, "page", (page + 1).cast("string")))
     )
     next_page = F.when(numbered, page + 1)
