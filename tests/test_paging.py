@@ -57,3 +57,20 @@ def test_first_requests(spark):
     assert (2, "movie", f"{paging.MOVIE_SITE}/title/tt0044556") in got
     assert (2, "reviews", f"{paging.MOVIE_SITE}/title/tt0012345/reviews/_ajax") in got
     assert (3, "video", f"{paging.VIDEO_API}/videos?part=snippet,statistics&id=vid003") in got
+
+
+def test_frontier_jobs_on_captured_tables(spark, sf_small):
+    from mediaflow.functions import urls
+    from mediaflow.plans import frontier
+
+    built = frontier.build_requests(spark, sf_small)
+    assert built.where("url IS NULL OR meta IS NULL").count() == 0
+    todo = frontier.crawl_frontier(spark, sf_small)
+    # Nothing already requested or fetched comes back, and every identity appears once.
+    keys = todo.select(urls.url_key("url").alias("k"))
+    assert keys.count() == keys.distinct().count()
+    seen = (
+        spark.read.parquet(f"{sf_small}/requests.parquet").select(urls.url_key("url").alias("k"))
+        .unionByName(spark.read.parquet(f"{sf_small}/responses.parquet").select(urls.url_key("request_url").alias("k")))
+    )
+    assert keys.join(seen, "k", "left_semi").count() == 0
