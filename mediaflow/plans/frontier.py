@@ -10,7 +10,6 @@ from mediaflow.operators import frontier, paging, video
 from mediaflow.operators import news as news_ops
 from mediaflow.operators.common import lowest_per_key
 from mediaflow.plans import sql_text
-
 from mediaflow.sources import read_table, scan_responses
 
 # Domains the request filter lets through.
