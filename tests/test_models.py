@@ -210,3 +210,24 @@ def test_repeated_titles_chunked_equals_whole(spark, sf_small, chunk):
     whole = {r["post_id"] for r in forum.drop_repeated_titles(posts).collect()}
     chunked = {r["post_id"] for r in forum.drop_repeated_titles(posts, chunk=chunk).collect()}
     assert chunked == whole
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_herald_dates_by_text(spark, data_root, scale):
+    sf = f"{data_root}/{scale}"
+    pages = rows(scan_responses(spark, sf, "uk_herald", "article").select("seq", "body"))
+    want = {}
+    for p in pages:
+        body = p["body"] or ""
+        m = re.search(r"<label for='dateToggle'>([^<]*)</label>", body) or re.search(
+            r"<div class='dcr-18svo86'>([^<]*)</div>", body)
+        raw = m.group(1) if m else None
+        date = None
+        if raw is not None:
+            try:
+                date = dt.datetime.strptime(raw[4:-10], "%d %b %Y").date()
+            except ValueError:
+                date = None
+        want[p["seq"]] = (raw, date)
+    got = {r["seq"]: (r["raw"], r["date"]) for r in rows(news.normalize_dates(spark, sf))}
+    assert got == want
