@@ -146,7 +146,8 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """sa_mundo bodies: every paragraph block followed by a newline, joined."""
     pages = scan_responses(spark, data_dir, "sa_mundo", "article")
-    body = html_extract("body", MUNDO_BODY_RULES)["body"]
+    # A page without any paragraph block, or without a body at all, joins to ''.
+    body = F.coalesce(html_extract("body", MUNDO_BODY_RULES)["body"], F.lit(""))
     return pages.select("seq", body.alias("body")).dropDuplicates(["seq"])
 
 

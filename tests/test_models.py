@@ -231,3 +231,31 @@ def test_herald_dates_by_text(spark, data_root, scale):
         want[p["seq"]] = (raw, date)
     got = {r["seq"]: (r["raw"], r["date"]) for r in rows(news.normalize_dates(spark, sf))}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_paragraphs_and_counts_by_text(spark, data_root, scale):
+    import html as html_lib
+
+    sf = f"{data_root}/{scale}"
+    pages = rows(scan_responses(spark, sf, "sa_mundo", "article").select("seq", "body"))
+    want = {}
+    for p in pages:
+        parts = re.findall(r"<div class='bbc-19j92fr'>(.*?)</div>", p["body"] or "", re.S)
+        want[p["seq"]] = "".join(html_lib.unescape(re.sub(r"<[^>]+>", "", x)) + "\n" for x in parts)
+    assert {r["seq"]: r["body"] for r in rows(news.join_text_parts(spark, sf))} == want
+    series = rows(scan_responses(spark, sf, "comic_a", "series").select("seq", "body"))
+    factors = {"K": 1000, "RB": 1000, "萬": 10000, "M": 10**6, "JT": 10**6}
+    want = {}
+    for s in series:
+        m = re.search(r"<em class='cnt'>([^<]*)</em>", s["body"] or "")
+        raw = m.group(1).strip() if m else None
+        count = None
+        if raw is not None:
+            suffixed = re.fullmatch(r"(\d+(?:[.,]\d+)?)(K|RB|萬|M|JT)", raw)
+            if suffixed:
+                count = round(float(suffixed.group(1).replace(",", ".")) * factors[suffixed.group(2)])
+            elif re.fullmatch(r"\d+(?:,\d{3})*(?:\.\d+)?", raw):
+                count = round(float(raw.replace(",", "")))
+        want[s["seq"]] = (raw, count)
+    assert {r["seq"]: (r["raw"], r["count"]) for r in rows(media.normalize_counts(spark, sf))} == want
