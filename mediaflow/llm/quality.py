@@ -8,9 +8,11 @@ neighbours vote with their similarity as weight.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,25 @@ def fit(docs: DataFrame, labels: dict[int, int], dimensions: int = 64, neighbour
     return QualityModel(mean, axes, _unit((counts - mean) @ axes), marks, neighbours)
 
 
+def scorer(model: QualityModel) -> Callable[[list[str | None]], np.ndarray]:
+    """The scoring function of one worker: texts to scores from 0 to 1."""
+    usual = float(model.labels.mean()) if model.labels.size else 0.5
+    nearest = min(model.neighbours, model.labels.size)
+
+    def score(texts: list[str | None]) -> np.ndarray:
+        scores = np.full(len(texts), usual)
+        for at in range(0, len(texts) if nearest else 0, ROWS):
+            counts = np.array([trigram_counts(t) for t in texts[at : at + ROWS]])
+            cosines = _unit((counts - model.mean) @ model.axes) @ model.vectors.T
+            best = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
+            weights = np.maximum(np.take_along_axis(cosines, best, 1), 0) ** 2 + 1e-9
+            votes = (weights * model.labels[best]).sum(1) / weights.sum(1)
+            scores[at : at + ROWS] = np.where(counts.any(1), np.clip(votes, 0, 1), usual)
+        return scores
+
+    return score
+
+
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score, predicted)`` for each row of ``docs(doc_id, text)``; no shuffle.
 
@@ -78,25 +99,24 @@ def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def start():
-        usual = float(model.labels.mean()) if model.labels.size else 0.5
-
-        def vote(ids, texts):
-            scores = np.full(len(texts), usual)
-            nearest = min(model.neighbours, model.labels.size)
-            for at in range(0, len(texts) if nearest else 0, ROWS):
-                counts = np.array([trigram_counts(t) for t in texts[at : at + ROWS]])
-                cosines = _unit((counts - model.mean) @ model.axes) @ model.vectors.T
-                best = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
-                weights = np.maximum(np.take_along_axis(cosines, best, 1), 0) ** 2 + 1e-9
-                votes = (weights * model.labels[best]).sum(1) / weights.sum(1)
-                scores[at : at + ROWS] = np.where(counts.any(1), np.clip(votes, 0, 1), usual)
-            return ids, scores, (scores >= 0.5).astype(np.int32)
-
-        return vote
+        score = scorer(model)
+        return lambda ids, texts: (ids, found := score(texts), (found >= 0.5).astype(np.int32))
 
     return map_batches(docs.select("doc_id", "text"), start, "doc_id long, score double, predicted int")
 
 
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more, all columns, without a shuffle."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of = scorer(model)
+        for texts in batches:
+            yield pa.array(of(texts.to_pylist()))
+
+    return docs.where(score("text") >= 0.5)
+
+
 def learned_model(spark: SparkSession, data_dir: str, docs: DataFrame, per_label: int = 1500) -> QualityModel:
     """A model from at most ``per_label`` texts of each value of ``labels.quality``.
 
