@@ -11,7 +11,8 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,31 @@ from mediaflow.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+ID_BITS = 24
+END, MERGED = -1, -2  # symbols that close a piece, and that went into the one before
+
+
 class MergeReplay:
     """Encodes and decodes by one rank table: lines of a base64 token and its id."""
 
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.merged: dict[tuple[int, int], int] = {}  # pair of ids to the id of both, -1 for none
+        self.first = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = sorted(
+            (self.ranks[token[:i]] << ID_BITS | self.ranks[token[i:]], rank)
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in self.ranks and token[i:] in self.ranks
+        )
+        self.pairs, self.merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        # The earliest merge that an id takes part in. Only an id that comes after it can open a
+        # merge that should have come first.
+        self.earliest = np.full(max(self.tokens) + 1, len(self.tokens) + 1, np.int64)
+        for ids in (self.pairs >> ID_BITS, self.pairs & ((1 << ID_BITS) - 1)):
+            np.minimum.at(self.earliest, ids, self.merged)
         self.split = regex.compile(PATTERN).findall
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, remembered=100_000, group=6_000_000)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         parts = [self.split(word) for word in words]
@@ -43,62 +60,72 @@ class MergeReplay:
         encoded = dict(zip(pieces, self.replay([p.encode("utf-8", "surrogatepass") for p in pieces]), strict=True))
         return [b"".join([encoded[part] for part in found]) for found in parts]
 
-    def _rank(self, left: int, right: int) -> int:
-        rank = self.merged.get((left, right))
-        if rank is None:
-            rank = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-            self.merged[left, right] = rank
-        return rank
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair of symbols, -1 for none."""
+        keys = left.astype(np.int64) << ID_BITS | right
+        at = np.minimum(np.searchsorted(self.pairs, keys), self.pairs.size - 1)
+        return np.where(self.pairs[at] == keys, self.merged[at], -1)
 
     def replay(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece, as little-endian 32-bit integers; pieces never merge with another."""
-        symbols, starts = [], []
-        for piece in pieces:
-            starts.append(len(symbols))
-            whole = self.ranks.get(piece)
-            symbols += [self.ranks[piece[i : i + 1]] for i in range(len(piece))] if whole is None else [whole]
-            symbols.append(-1)  # ends the piece
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        rank_of, index = self._rank, {}
-        for at in range(len(symbols) - 1):
-            if symbols[at] >= 0 and symbols[at + 1] >= 0 and (rank := rank_of(symbols[at], symbols[at + 1])) >= 0:
-                index.setdefault(rank, []).append(at)
-        queue = list(index)
-        heapify(queue)
-        while queue:
-            rank = heappop(queue)
-            places = sorted(index.pop(rank))
-            for done, at in enumerate(places, 1):
-                following = after[at]
-                left, right = symbols[at], symbols[following]
-                if left < 0 or right < 0 or rank_of(left, right) != rank:
-                    continue  # a neighbour has merged since
-                symbols[at], symbols[following] = rank, -2
-                after[at] = following = after[following]
-                before[following] = at
-                earlier = False
-                for near in (before[at], at):
-                    if near >= 0 and (left := symbols[near]) >= 0 and (right := symbols[after[near]]) >= 0:
-                        new = rank_of(left, right)
-                        if new >= 0:
-                            if new not in index:
-                                index[new] = []
-                                heappush(queue, new)
-                            index[new].append(near)
-                            earlier |= new < rank
-                if earlier and done < len(places):  # that pair comes first; the rest waits its turn
+        whole = [self.ranks.get(piece) for piece in pieces]
+        parts = [piece for piece, rank in zip(pieces, whole, strict=True) if rank is None]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        starts = np.concatenate([[0], np.cumsum(sizes + 1)]) + 1  # one END before the first piece
+        symbols = np.full(starts[-1], END, np.int32)
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        symbols[np.arange(1, data.size + 1) + np.repeat(np.arange(len(parts)), sizes)] = self.first[data]
+        self._merge(symbols, starts)
+        kept = symbols >= 0
+        ends = (np.cumsum(kept) * 4)[starts - 1].tolist()
+        ids = symbols[kept].astype("<i4").tobytes()
+        merged = iter(zip(ends, ends[1:]))
+        return [
+            ids[slice(*next(merged))] if rank is None else rank.to_bytes(4, "little") for rank in whole
+        ]
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray) -> None:
+        """Apply every merge to the chain of symbols, in place."""
+        after, before = np.arange(1, symbols.size + 1), np.arange(-1, symbols.size - 1)
+        pair = np.append(self._ranks_of(symbols[:-1], symbols[1:]), -1)  # merge of a symbol with the next
+        index: dict[int, list[np.ndarray]] = {}  # merge to the positions of its pair
+        queue: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            places = places[pair[places] >= 0]
+            places = places[np.argsort(pair[places], kind="stable")]
+            ranks = pair[places]
+            cuts = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), ranks.size]
+            for begin, end in pairwise(cuts):
+                if begin < end:
+                    rank = int(ranks[begin])
                     if rank not in index:
                         index[rank] = []
                         heappush(queue, rank)
-                    index[rank] += places[done:]
-                    break
-        ids = np.array(symbols, np.int32)
-        kept = ids >= 0
-        counts = np.concatenate([[0], np.cumsum(kept)]) * 4
-        data = ids[kept].astype("<i4").tobytes()
-        bounds = counts[[*starts, len(symbols)]].tolist()
-        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+                    index[rank].append(places[begin:end])
+
+        note(np.arange(symbols.size))
+        while queue:
+            rank = heappop(queue)
+            places = np.sort(np.concatenate(index.pop(rank)))
+            fresh = np.append(True, places[1:] != places[:-1])
+            places = places[fresh & (pair[places] == rank)]  # others have lost a neighbour since
+            if self.earliest[rank] < rank:  # may open an earlier merge: one place a piece at a time
+                taken = np.unique(np.searchsorted(starts, places, "right"), return_index=True)[1]
+                note(np.delete(places, taken))
+                places = places[taken]
+            elif places.size > 1:  # of places that overlap, like aaa, every second one merges
+                number = np.arange(places.size)
+                chain = np.append(True, after[places[:-1]] != places[1:])
+                places = places[(number - np.maximum.accumulate(np.where(chain, number, 0))) % 2 == 0]
+            gone = after[places]
+            following = after[gone]
+            symbols[places], symbols[gone], pair[gone] = rank, MERGED, -1
+            after[places], before[following] = following, places
+            previous = before[places]
+            pair[places] = self._ranks_of(symbols[places], symbols[following])
+            pair[previous] = self._ranks_of(symbols[previous], symbols[places])
+            note(np.concatenate([places, previous]))
 
 
 @lru_cache(maxsize=2)
@@ -127,7 +154,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         token = replayer(ranks).tokens.__getitem__
         for batch in batches:
             doc_ids, ids = batch.columns
-            decoded = [b"".join(map(token, one.values.to_pylist() if one.is_valid else ())) for one in ids]
+            decoded = [b"".join(map(token, one.values.to_numpy().tolist() if one.is_valid else ())) for one in ids]
             yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

@@ -13,15 +13,17 @@ from collections.abc import Callable
 import pyarrow as pa
 
 CUT = re.compile(r" (?=\S)")
-REMEMBERED = 1_000_000  # distinct words kept in memory, about 200 MB
-GROUP = 2_000_000  # characters of text whose words are looked up together
 
 
 class WordCache:
-    """Ids of whole texts, as little-endian 32-bit integers, from an encoder of distinct words."""
+    """Ids of whole texts, as little-endian 32-bit integers, from an encoder of distinct words.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
+    ``remembered`` bounds the distinct words kept in memory (about 200 bytes each), ``group`` the
+    characters of text whose new words are encoded together.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = 1_000_000, group: int = 2_000_000):
+        self.encode, self.remembered, self.group = encode, remembered, group
         self.known: dict[str | tuple[str], bytes] = {}  # by word without its space; (word,) at a text's start
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
@@ -30,7 +32,7 @@ class WordCache:
         for text in texts:
             group.append(text or "")
             size += len(group[-1])
-            if size > GROUP:
+            if size > self.group:
                 found += self._look_up(group)
                 group, size = [], 0
         return found + self._look_up(group)
@@ -40,13 +42,13 @@ class WordCache:
         for text in texts:
             first, *rest = text.split(" ")
             fresh = {word for word in rest if word not in self.known}
-            if any(not word or word[0].isspace() for word in fresh):  # such a space starts no token
+            if any(not start or start.isspace() for start in {word[:1] for word in fresh}):  # such a space starts no token
                 first, *rest = CUT.split(text)
                 fresh = {word for word in rest if word not in self.known}
             new |= fresh
             split.append(((first,), rest))
         new |= {first for first, _ in split if first not in self.known}
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
             new = {word for first, rest in split for word in (first, *rest)}
         words = list(new)
