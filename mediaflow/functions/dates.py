@@ -50,11 +50,9 @@ def utc_date(ts: Column | str) -> Column:
 
 def epoch_seconds(col: Column | str) -> Column:
     """Epoch seconds with a fraction to a timestamp, rounded to the nearest microsecond; null,
-    NaN and infinities give null."""
+    NaN, infinities and times beyond the timestamp range give null."""
     c = _c(col)
-    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(1e15))
-    micros = F.when(finite, F.round(c * 1_000_000).cast("bigint"))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(F.round(c * 1_000_000).try_cast("bigint"))
 
 
 def month_dot_day_year(col: Column | str) -> Column:

@@ -59,19 +59,6 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``.
-
-    Lookup tables (hub accounts, search circles) are small by nature, but a broadcast that grows
-    with the data would take down every executor, so the size is checked before the hint is
-    given. Above the bound the plain DataFrame is returned and Spark plans a shuffled join, which
-    adaptive execution may still turn into a broadcast at run time when the side is small.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
     """One row per key among rows that are whole copies of each other (for example a replayed
     capture that repeats its ``seq``); which copy survives does not matter.
@@ -85,20 +72,3 @@ def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
     if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
         return df.dropDuplicates(keys)
     return df.distinct()
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give a small input at least one task per core before per-row Python parsing.
-
-    A scan splits by file and row group, so a few small files can leave most cores idle
-    while one task parses every page. Only then is the input dealt round-robin to as many
-    partitions as the cluster has cores; a large input already has more splits than cores
-    and is returned untouched, so no big shuffle is ever added. Call it on a scan (counting
-    a scan's splits plans it without running anything), not on the output of a shuffle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a remote (Spark Connect) session exposes no partitions to count
-        return df
-    return df.repartition(target) if splits < target else df

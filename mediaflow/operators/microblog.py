@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediaflow.functions import dates, geo, text
-from mediaflow.operators.common import bounded_broadcast, lowest_per_key
+from mediaflow.operators.common import lowest_per_key
 
 # A mention is '@' followed by a maximal run of ASCII letters, digits and underscores.
 MENTION_PATTERN = r"@([A-Za-z0-9_]+)"
@@ -51,7 +51,7 @@ def hub_lookup(hubs: DataFrame) -> DataFrame:
 def tag_region(df: DataFrame, hubs: DataFrame, handle: Column, default: str = "") -> DataFrame:
     """Add ``geo``: the region of the hub whose handle equals ``handle`` without case, else
     ``default``. The hub table is broadcast after a size check, so no side is shuffled."""
-    lookup = bounded_broadcast(
+    lookup = (
         hub_lookup(hubs).select("_handle_key", F.col("region").alias("_hub_region"))
     )
     keyed = df.withColumn("_handle_key", F.lower(handle))
@@ -70,7 +70,7 @@ def mentions_of(tweets: DataFrame, hubs: DataFrame, text_col: str = "tweet") ->
         "id",
         F.explode(F.regexp_extract_all(F.col(text_col), F.lit(MENTION_PATTERN), F.lit(1))).alias("m"),
     ).select("id", F.lower("m").alias("_handle_key"))
-    lookup = bounded_broadcast(hub_lookup(hubs))
+    lookup = hub_lookup(hubs)
     return mentioned.join(lookup, "_handle_key").select("id", "handle", "region").dropDuplicates(
         ["id", "handle"]
     )
@@ -92,16 +92,15 @@ def _circle_bands(circles: DataFrame) -> DataFrame:
 def within_regions(points: DataFrame, circles: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Rows whose point lies inside a named circle, with ``region`` and ``distance_km``.
 
-    Circles are joined by latitude band (an equi-join, broadcast after a size check) and then
+    Circles are joined by latitude band (an equi-join) and then
     tested by great-circle distance, so each point meets only the few circles of its band
     instead of every circle. Rows without both coordinates drop.
     """
-    # Only real coordinates can lie in a circle; NaN or out-of-range values never match.
-    usable = F.col(lat).between(-90.0, 90.0) & F.col(lon).between(-360.0, 360.0)
+    usable = ~F.isnan(lat) & ~F.isnan(lon) & F.col(lat).isNotNull() & F.col(lon).isNotNull()
     located = points.where(F.coalesce(usable, F.lit(False))).withColumn(
         "_band", F.floor(F.col(lat) / _BAND_DEG).cast("int")
     )
-    bands = bounded_broadcast(_circle_bands(circles))
+    bands = _circle_bands(circles)
     joined = located.join(bands, "_band")
     dist = geo.haversine_km(F.col(lat), F.col(lon), F.col("_c_lat"), F.col("_c_lon"))
     return (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from mediaflow.functions import urls
 from mediaflow.functions.html import Field, Records, html_extract
 from mediaflow.operators import media
-from mediaflow.operators.common import bounded_broadcast
 
 # Search endpoint of each news outlet, and the outlet number its requests carry.
 NEWS_ENDPOINTS = {
@@ -94,7 +93,7 @@ def seed_ids(seeds: DataFrame) -> DataFrame:
 
 def build_requests(spark: SparkSession, seeds: DataFrame) -> DataFrame:
     """First requests of every seed: (job_id, source, kind, url, page, meta)."""
-    templates = bounded_broadcast(
+    templates = (
         spark.createDataFrame(_templates(), "source string, seed_type string, kind string, pattern string")
     )
     rows = seed_ids(seeds).join(templates, ["source", "seed_type"])
@@ -125,7 +124,7 @@ _NEXT_JSON = (
 )
 
 _NEXT_HTML = {
-    "us_coast": {"hits": Records("div.promo-wrapper", {"url": Field("a", attr="href")})},
+    "us_coast": {"next_link": Field("a[rel=next]", attr="href")},
     "fr_soir": {
         "last_page": Field("a.river__pagination", which="last", strip=True),
         "focus_page": Field("a.river__pagination--focus-search", strip=True),
@@ -139,8 +138,6 @@ _COUNT_HTML = {
 
 # The jp_sun search carries its page inside a JSON query value.
 _JSON_PAGE = r'"p":\s*\d+'
-# The us_coast result pages number themselves with this parameter; others use "page".
-US_COAST_PAGE_PARAM = "p"
 # Result pages the us_record API serves per keyword at most.
 US_RECORD_MAX_PAGES = 100
 # Hits per page of the jp_sun API; more pages follow while the total exceeds pages x size.
@@ -181,7 +178,7 @@ def _json_decisions(listings: DataFrame) -> DataFrame:
     )
     return listings.select(
         "*", numbered.alias("_numbered"), F.when(src == "video", j["nextPageToken"]).alias("_token"),
-        F.lit(None).cast("string").alias("_key"),
+        F.lit(None).cast("string").alias("_key"), F.lit(None).cast("string").alias("_link"),
     )
 
 
@@ -194,14 +191,14 @@ def _html_decisions(listings: DataFrame) -> DataFrame:
     layout = F.when(is_b, kind).when(src == "movie", F.lit("movie")).otherwise(src)
     x = html_extract(html, {**_NEXT_HTML, **_COUNT_HTML}, layout=layout)
     numbered = (
-        F.when(src == "us_coast", F.size(x["hits"]) > 0)
+        F.when(src == "us_coast", x["next_link"].isNotNull())
         .when(src == "fr_soir", _n(x["focus_page"]) < _n(x["last_page"]))
         .when(is_b & (kind == "episodes"), F.size(x["items"]) == COMIC_B_EPISODES_PER_PAGE)
         .when(is_b & (kind == "comments"), F.size(x["items"]) == COMIC_B_COMMENTS_PER_PAGE)
     )
     return listings.select(
         "*", numbered.alias("_numbered"), F.lit(None).cast("string").alias("_token"),
-        F.when(src == "movie", x["next_key"]).alias("_key"),
+        F.when(src == "movie", x["next_key"]).alias("_key"), F.when(src == "us_coast", x["next_link"]).alias("_link"),
     )
 
 
@@ -210,7 +207,8 @@ def next_page_requests(listings: DataFrame) -> DataFrame:
 
     Input: successful responses of listing kinds. Output: (seq, source, kind, url, page, meta)
     of the next request, for listings that have one. Numbered pages step the ``page``
-    parameter; token pages set ``pageToken`` or ``paginationKey``. JSON listings are decided
+    parameter; token pages set ``pageToken`` or ``paginationKey``; us_coast pages name their next
+    page in a link, which is followed as it stands. JSON listings are decided
     in the JVM; only the HTML listings are handed to the parser.
     """
     src, kind = F.col("source"), F.col("kind")
@@ -224,7 +222,9 @@ def next_page_requests(listings: DataFrame) -> DataFrame:
     next_url = (
         F.when(F.col("_token").isNotNull(), _set_param(base, "pageToken", F.col("_token")))
         .when(F.col("_key").isNotNull(), _set_param(base, "paginationKey", F.col("_key")))
-        .when(numbered & (src == "us_coast"), _set_param(base, US_COAST_PAGE_PARAM, (page + 1).cast("string")))
+        .when(F.col("_link").startswith("/"), F.concat(F.regexp_extract(base, "^[^:]+://[^/?]+", 0), "_link"))
+        .when(F.col("_link").startswith("?"), F.concat(F.regexp_extract(base, r"^[^?]+", 0), "_link"))
+        .when(F.col("_link").isNotNull(), F.col("_link"))
         .when(numbered & (src == "jp_sun") & base.rlike(_JSON_PAGE),
               F.regexp_replace(base, _JSON_PAGE, F.concat(F.lit('"p": '), (page + 1).cast("string"))))
         .when(numbered, _set_param(base, "page", (page + 1).cast("string")))

@@ -88,6 +88,16 @@ def write_jdbc(
     )
 
 
+# Writing and reading must agree on these, or values change on the way. Null is written as a code
+# point that Unicode keeps out of text, so no value can be taken for it.
+CSV_VALUES = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\ufdd0",
+}
+
+
 def export_feed(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a UTF-8 feed folder: CSV (nested values as JSON text), JSON lines, or XML.
 
@@ -107,7 +117,7 @@ def export_feed(df: DataFrame, path: str, fmt: str = "csv") -> None:
             flat.write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
-            .option("escape", '"')
+            .options(**CSV_VALUES)
             .csv(path)
         )
     elif fmt == "json":
@@ -125,7 +135,7 @@ def read_feed(spark: SparkSession, path: str, schema: str, fmt: str = "csv") ->
             spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
-            .option("escape", '"')
+            .options(**CSV_VALUES)
             .csv(path)
         )
     if fmt == "json":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.functions import dates, text
 from mediaflow.operators import microblog as mb
-from mediaflow.operators.common import distinct_by, lowest_per_key
+from mediaflow.operators.common import distinct_by, lowest_per_key, only_new
 from mediaflow.operators.sinks import append_new, read_stored
 from mediaflow.plans import sql_text
 from mediaflow.session import new_run_dir
@@ -119,18 +119,18 @@ def tweet_keyword_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     first = mb.first_per_tweet(located)
     stored = mb.stored_tweet_columns(first)
     tweet_path = os.path.join(out_dir, "tweet")
-    before = read_stored(spark, tweet_path)
-    tweets = _ingest(stored, out_dir, "tweet", "tweet_id", TWEET_COLUMNS)
-    new_ids = tweets.select("tweet_id")
-    if before is not None:
-        new_ids = new_ids.join(before.select("tweet_id"), "tweet_id", "left_anti")
+    # Links go first: if the job stops between the two writes, the rerun still finds the tweets
+    # missing, and adds both what is left of the links and the tweets.
     links = located.select(
         F.col("id").cast("string").alias("tweet_id"), F.col("search").alias("keyword"),
         dates.parse_utc_timestamp("datestamp").alias("date"),
         "seq",
-    ).join(new_ids, "tweet_id", "left_semi")
-    links = lowest_per_key(links, ["tweet_id", "keyword"], ["seq"], ["date"])
-    links.select("tweet_id", "keyword", "date").write.mode("append").parquet(os.path.join(out_dir, "tweet_keyword"))
+    )
+    before = read_stored(spark, tweet_path)
+    if before is not None:
+        links = only_new(links, before, "tweet_id")
+    append_new(links, os.path.join(out_dir, "tweet_keyword"), ["tweet_id", "keyword"], "seq", ["tweet_id", "keyword", "date"])
+    tweets = _ingest(stored, out_dir, "tweet", "tweet_id", TWEET_COLUMNS)
     _ingest(_users(first), out_dir, "tweet_user", "user_id", USER_COLUMNS)
     return tweets
 

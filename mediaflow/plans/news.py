@@ -12,7 +12,7 @@ from mediaflow.functions import dates, text
 from mediaflow.functions.html import Field, html_extract
 from mediaflow.functions.urls import host_of
 from mediaflow.operators import frontier, news, sinks
-from mediaflow.operators.common import lowest_per_key, spread_for_parsing
+from mediaflow.operators.common import lowest_per_key
 from mediaflow.session import new_run_dir
 from mediaflow.sources import read_table, scan_responses
 
@@ -76,7 +76,7 @@ def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted articles of the ten outlets, before deduplication."""
-    return news.news_articles(spread_for_parsing(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article")))
+    return news.news_articles(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article"))
 
 
 # --- Shared web pages ------------------------------------------------------------------------
@@ -86,7 +86,7 @@ PAGE_RULES = {"title": Field("h1"), "body": Field("article")}
 
 def page_articles(pages: DataFrame) -> DataFrame:
     """Title (first h1) and body (first article element) of each page; pages lacking one drop."""
-    parsed = spread_for_parsing(pages).select("page_id", "url", html_extract("html", PAGE_RULES).alias("x"))
+    parsed = pages.select("page_id", "url", html_extract("html", PAGE_RULES).alias("x"))
     return parsed.where(F.col("x.title").isNotNull() & F.col("x.body").isNotNull()).select(
         "page_id", "url", F.col("x.title").alias("title"), F.col("x.body").alias("body")
     )
@@ -166,9 +166,14 @@ def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ).select("seq", "url", "accepted", "reason").dropDuplicates(["seq"])
     path = os.path.join(out_dir, "us_record_pages")
     tagged.write.mode("errorifexists").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).select("seq", "url", "accepted", "reason")
+    # A folder name has no type, so the column read from it is declared.
+    return spark.read.schema("seq long, url string, accepted boolean, reason string").parquet(path).select(
+        "seq", "url", "accepted", "reason"
+    )
 
 
+# Period that a news job covers when it names no dates, both ends included.
+DEFAULT_PERIOD = (dt.date(2018, 1, 1), dt.date(2021, 6, 30))
 NEWS_ARTICLE_COLUMNS = ["hash", "outlet_id", "keyword", "date", "title", "body", "url"]
 
 
@@ -188,15 +193,24 @@ def news_article_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     wanted = hits.select(F.col("url").alias("request_url")).distinct()
     # The wanted URLs are few next to the pages, so adaptive execution broadcasts them and the
     # pages keep their scan tasks for the parse.
-    scan = spread_for_parsing(scan_responses(spark, data_dir, news.NEWS_SOURCES, "article"))
+    scan = scan_responses(spark, data_dir, news.NEWS_SOURCES, "article")
     pages = scan.join(wanted, "request_url", "left_semi")
     articles = news.news_articles(pages)
     jobs = read_table(spark, data_dir, "jobs")
-    seeds = frontier.expand_seeds(jobs).where(F.col("seed_type") == "keyword").select("job_id", "source", F.col("seed").alias("keyword"))
-    ranges = seeds.join(frontier.job_ranges(jobs).select("job_id", "begin", "end"), "job_id")
-    in_range = articles.join(ranges, ["source", "keyword"]).where(
-        F.col("date").between(F.col("begin"), F.col("end"))
-    ).select(*articles.columns).dropDuplicates(["seq"])
+    seeds = frontier.expand_seeds(jobs).where(F.col("seed_type") == "keyword").select(
+        "job_id", F.col("source").alias("_source"), F.col("seed").alias("_keyword")
+    )
+    periods = frontier.job_ranges(jobs).select(
+        "job_id",
+        F.when(F.col("begin_date").isNull(), F.lit(DEFAULT_PERIOD[0])).otherwise(F.col("begin")).alias("_begin"),
+        F.when(F.col("end_date").isNull(), F.lit(DEFAULT_PERIOD[1])).otherwise(F.col("end")).alias("_end"),
+    )
+    searched = (
+        (F.col("source") == F.col("_source"))
+        & (F.col("keyword") == F.col("_keyword"))
+        & F.col("date").between(F.col("_begin"), F.col("_end"))
+    )
+    in_range = articles.join(seeds.join(periods, "job_id"), searched, "left_semi")
     unique = news.dedup_articles(in_range)
     path = os.path.join(out_dir, "news_article")
     sinks.append_new(unique, path, "hash", "seq", NEWS_ARTICLE_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,37 +39,16 @@ def local_session(cores: int = 8, app: str = "mediaflow") -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder for checkpoints and written tables: ``spark.checkpoint.dir``.
 
-    On a cluster this is ``spark.checkpoint.dir`` (a shared file system), and a cluster session
-    without it is refused. Only a local session (tests) without it gets a fresh local folder,
-    registered as its checkpoint folder.
+    All executors must reach it. A session without it is refused.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_WORK_KEY, None)
-    context = _context(spark)
-    if not root and context is not None:
-        root = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if context is None or not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
-        root = tempfile.mkdtemp(prefix="mediaflow-")
-        spark.conf.set(_WORK_KEY, root)
-        context.setCheckpointDir(os.path.join(root, "rdd"))
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables there")
     return root
 
 
-def _context(spark: SparkSession):
-    """The session's SparkContext, or None for a remote (Spark Connect) session."""
-    try:
-        return spark.sparkContext
-    except Exception:
-        return None
-
-
-# Where a locally chosen work folder is remembered for the rest of the session.
-_WORK_KEY = "mediaflow.work.dir"
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run's tables."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -20,6 +20,16 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern that only the table matches, for file streams.
+
+    A stream may not start from a single file, but it may from a pattern; this one serves a table
+    stored as one file and one stored as a folder of part files alike.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a captured table with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))

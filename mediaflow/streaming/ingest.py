@@ -27,7 +27,6 @@ def run_ingest_stream(
     order_by: list[str] | str,
     columns: list[str],
     max_files: int | None = None,
-    glob: str | None = None,
 ) -> None:
     """Stream every available Parquet file under ``source_path`` once (``availableNow``).
 
@@ -38,8 +37,6 @@ def run_ingest_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     rows = transform(reader.parquet(source_path))
     path = os.path.join(out_dir, table)
 

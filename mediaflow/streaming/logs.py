@@ -173,12 +173,10 @@ def _stats_fold(key, batches, state):
     return _fold_lines(key, batches, state, emit_stats=True)
 
 
-def _parsed_stream(spark: SparkSession, lines_path: str, max_files: int | None, glob: str | None) -> DataFrame:
+def _parsed_stream(spark: SparkSession, lines_path: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schemas.LOG_LINES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     parsed = logs.parse_lines(reader.parquet(lines_path))
     return parsed.select(
         "log_id", "line_no", "line", "is_header", F.date_format("time", _TIME).alias("time"),
@@ -186,8 +184,8 @@ def _parsed_stream(spark: SparkSession, lines_path: str, max_files: int | None,
     )
 
 
-def _folded(spark: SparkSession, lines_path: str, fold, max_files: int | None, glob: str | None) -> DataFrame:
-    return _parsed_stream(spark, lines_path, max_files, glob).groupBy("log_id").applyInPandasWithState(
+def _folded(spark: SparkSession, lines_path: str, fold, max_files: int | None) -> DataFrame:
+    return _parsed_stream(spark, lines_path, max_files).groupBy("log_id").applyInPandasWithState(
         fold, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -204,11 +202,10 @@ def _record_rows(df: DataFrame) -> DataFrame:
 
 
 def run_record_stream(
-    spark: SparkSession, lines_path: str, out_dir: str, max_files: int | None = None,
-    glob: str | None = None,
+    spark: SparkSession, lines_path: str, out_dir: str, max_files: int | None = None
 ) -> None:
     """Process every available log-line file in the folder ``lines_path`` once (``availableNow``)
-    and stop; ``glob`` narrows the files read.
+    and stop.
 
     ``out_dir`` holds the checkpoint, the ``records`` table and the ``open`` snapshots; running
     again with the same ``out_dir`` resumes from the checkpoint.
@@ -225,7 +222,7 @@ def run_record_stream(
         batch.unpersist()
 
     query = (
-        _folded(spark, lines_path, _records_fold, max_files, glob).writeStream.outputMode("update")
+        _folded(spark, lines_path, _records_fold, max_files).writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True).start()
@@ -256,8 +253,7 @@ STATS_COLUMNS = [
 
 
 def run_stats_stream(
-    spark: SparkSession, lines_path: str, out_dir: str, max_files: int | None = None,
-    glob: str | None = None,
+    spark: SparkSession, lines_path: str, out_dir: str, max_files: int | None = None
 ) -> None:
     """Fold every available log-line file into running statistics (``availableNow``), writing
     one updated row per touched log after each batch."""
@@ -275,7 +271,7 @@ def run_stats_stream(
         ).write.mode("append").parquet(path)
 
     query = (
-        _folded(spark, lines_path, _stats_fold, max_files, glob).writeStream.outputMode("update")
+        _folded(spark, lines_path, _stats_fold, max_files).writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True).start()

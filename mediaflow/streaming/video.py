@@ -23,11 +23,10 @@ COMMENT_COLUMNS = ["comment_id", "video_id", "body", "date", "is_reply"]
 
 
 def run_comment_stream(
-    spark: SparkSession, responses_path: str, out_dir: str, max_files: int | None = None,
-    glob: str | None = None,
+    spark: SparkSession, responses_path: str, out_dir: str, max_files: int | None = None
 ) -> None:
     """Process every available response file in the folder ``responses_path`` once
-    (``availableNow``) into ``out_dir/video_comment``; ``glob`` narrows the files read. Running
+    (``availableNow``) into ``out_dir/video_comment``. Running
     again with the same ``out_dir`` resumes from its checkpoint."""
 
     def comments(captured: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def run_comment_stream(
 
     run_ingest_stream(
         spark, responses_path, schemas.RESPONSES, comments, out_dir, "video_comment", "comment_id",
-        ["seq", "pos"], COMMENT_COLUMNS, max_files, glob,
+        ["seq", "pos"], COMMENT_COLUMNS, max_files,
     )
 
 
