@@ -33,11 +33,10 @@ END, MERGED = -1, -2  # symbols that close a piece, and that went into the one b
 
 
 class MergeReplay:
-    """Encodes and decodes by one rank table: lines of a base64 token and its id."""
+    """Encodes by one rank table: lines of a base64 token and its id."""
 
     def __init__(self, ranks: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in token_bytes(ranks).items()}
         self.first = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = sorted(
             (self.ranks[token[:i]] << ID_BITS | self.ranks[token[i:]], rank)
@@ -48,7 +47,7 @@ class MergeReplay:
         self.pairs, self.merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
         # The earliest merge that an id takes part in. Only an id that comes after it can open a
         # merge that should have come first.
-        self.earliest = np.full(max(self.tokens) + 1, len(self.tokens) + 1, np.int64)
+        self.earliest = np.full(max(self.ranks.values()) + 1, len(self.ranks) + 1, np.int64)
         for ids in (self.pairs >> ID_BITS, self.pairs & ((1 << ID_BITS) - 1)):
             np.minimum.at(self.earliest, ids, self.merged)
         self.split = regex.compile(PATTERN).findall
@@ -134,6 +133,12 @@ def replayer(ranks: bytes) -> MergeReplay:
     return MergeReplay(ranks)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    """The bytes of each id; all that decoding needs."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs(doc_id, text)``, without special tokens.
 
@@ -151,7 +156,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``(doc_id, ids, decoded)``: the bytes that each row's ids stand for; null ids give none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = replayer(ranks).tokens.__getitem__
+        token = token_bytes(ranks).__getitem__
         for batch in batches:
             doc_ids, ids = batch.columns
             decoded = [b"".join(map(token, one.values.to_numpy().tolist() if one.is_valid else ())) for one in ids]
