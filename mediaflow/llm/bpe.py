@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaflow.llm.batches import map_batches
+from mediaflow.llm.batches import map_batches, slices
 from mediaflow.llm.words import WordCache, id_lists
 from mediaflow.sources.tables import table_path
 
@@ -157,7 +157,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = token_bytes(ranks).__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             doc_ids, ids = batch.columns
             decoded = [b"".join(map(token, one.values.to_numpy().tolist() if one.is_valid else ())) for one in ids]
             yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
