@@ -39,8 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    encoded = bpe.encode_and_decode(docs, bpe.read_ranks())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -152,19 +152,39 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), start, "doc_id long, ids array<int>")
 
 
+def decoded_bytes(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.BinaryArray:
+    """The bytes that each list of ids stands for; a null list gives none."""
+    token = tokens.__getitem__
+    return pa.array([b"".join(map(token, one.values.to_numpy().tolist() if one.is_valid else ())) for one in ids], pa.binary())
+
+
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``(doc_id, ids, decoded)``: the bytes that each row's ids stand for; null ids give none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = token_bytes(ranks).__getitem__
         for batch in slices(batches):
             doc_ids, ids = batch.columns
-            decoded = [b"".join(map(token, one.values.to_numpy().tolist() if one.is_valid else ())) for one in ids]
-            yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+            columns = [doc_ids, ids, decoded_bytes(ids, token_bytes(ranks))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The rows of ``decode(encode(docs, ranks), ranks)``, with one Python worker a task, not two."""
+
+    def start():
+        words, tokens = replayer(ranks).words, token_bytes(ranks)
+
+        def both(doc_ids, texts):
+            ids = id_lists(words.ids(texts))
+            return pa.array(doc_ids, pa.int64()), ids, decoded_bytes(ids, tokens)
+
+        return both
+
+    return map_batches(docs.select("doc_id", "text"), start, "doc_id long, ids array<int>, decoded binary")
+
+
 def read_ranks(tokenizers: str | None = None) -> bytes:
     """The multilingual rank file of a tokenizer folder (by default the one TOKENIZER_DIR names)."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
@@ -173,7 +193,7 @@ def read_ranks(tokenizers: str | None = None) -> bytes:
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Token count and digests of ids and decoded bytes of each document."""
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

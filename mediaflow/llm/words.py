@@ -38,24 +38,28 @@ class WordCache:
         return found + self._look_up(group)
 
     def _look_up(self, texts: list[str]) -> list[bytes]:
-        split, new = [], set()
+        """Texts are split twice, so that only new words are held while those are encoded."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        known, new, plain = self.known, set(), []
         for text in texts:
             first, *rest = text.split(" ")
-            fresh = {word for word in rest if word not in self.known}
-            if any(not start or start.isspace() for start in {word[:1] for word in fresh}):  # such a space starts no token
+            fresh = {word for word in rest if word not in known}
+            plain.append(not any(not start or start.isspace() for start in {word[:1] for word in fresh}))
+            if not plain[-1]:  # a space before white space starts no token
                 first, *rest = CUT.split(text)
-                fresh = {word for word in rest if word not in self.known}
+                fresh = {word for word in rest if word not in known}
             new |= fresh
-            split.append(((first,), rest))
-        new |= {first for first, _ in split if first not in self.known}
-        if len(self.known) > self.remembered:
-            self.known.clear()
-            new = {word for first, rest in split for word in (first, *rest)}
+            if (first,) not in known:
+                new.add((first,))
         words = list(new)
         encoded = self.encode([word[0] if isinstance(word, tuple) else f" {word}" for word in words])
-        self.known.update(zip(words, encoded, strict=True))
-        known = self.known
-        return [known[first] + b"".join([known[word] for word in rest]) for first, rest in split]
+        known.update(zip(words, encoded, strict=True))
+        found = []
+        for text, simple in zip(texts, plain, strict=True):
+            first, *rest = text.split(" ") if simple else CUT.split(text)
+            found.append(known[first,] + b"".join([known[word] for word in rest]))
+        return found
 
 
 def id_lists(ids: list[bytes]) -> pa.ListArray:
