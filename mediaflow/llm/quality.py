@@ -59,11 +59,11 @@ def fit(docs: DataFrame, labels: dict[int, int], dimensions: int = 64, neighbour
     """
 
     def start():
-        return lambda ids, texts: (ids, [trigram_counts(t) for t in texts])
+        return lambda ids, texts: (ids, [trigram_counts(t).tobytes() for t in texts])
 
     chosen = docs.select("doc_id", "text").where(F.col("doc_id").isin(list(labels)))
-    rows = sorted(map_batches(chosen, start, "doc_id long, counts array<float>").collect())
-    counts = np.array([r.counts for r in rows], np.float32).reshape(len(rows), FEATURES)
+    rows = sorted(map_batches(chosen, start, "doc_id long, counts binary").collect())
+    counts = np.frombuffer(b"".join([r.counts for r in rows]), np.float32).reshape(len(rows), FEATURES)
     mean = counts.mean(0) if rows else np.zeros(FEATURES, np.float32)
     axes = np.linalg.eigh((counts - mean).T @ (counts - mean))[1][:, ::-1][:, :dimensions]
     marks = np.array([labels[r.doc_id] for r in rows], np.float32)
