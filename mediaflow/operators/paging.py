@@ -1,114 +1,139 @@
-"""First requests from seeds, and next-page requests from captured listings.
+"""First requests from seeds and captured items, and next-page requests from captured listings.
 
-Templates are data: one row per (source, seed type) with a URL pattern whose placeholders are
-filled by column expressions, joined to the seeds as a size-checked broadcast. The next-page
+Templates are data: rows per source and kind of parent with a URL pattern whose placeholders are
+filled by column expressions, joined to the parents as a size-checked broadcast. The next-page
 decision is one ``CASE`` over the source and kind of each captured listing, reading only the
 fields it needs (JSON paths, or one HTML parse for the HTML listings).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediaflow.functions import urls
 from mediaflow.functions.html import Field, Records, html_extract
-from mediaflow.operators import media
-
-# Search endpoint of each news outlet, and the outlet number its requests carry.
-NEWS_ENDPOINTS = {
-    "cn_global": ("https://search.api.example/customsearch/v1", 1),
-    "us_record": ("https://api.usrecord.example/svc/search/v2/articlesearch.json", 2),
-    "uk_herald": ("https://content.ukherald.example/search", 3),
-    "us_coast": ("https://www.coasttimes.example/search", 4),
-    "sg_strait": ("https://api.sgstrait.example/search", 5),
-    "jp_morning": ("https://api.jpmorning.example/search", 6),
-    "jp_sun": ("https://api.jpsun.example/search", 7),
-    "sa_mundo": ("https://search.api.example/customsearch/v1", 8),
-    "fr_soir": ("https://www.lesoir-fr.example/recherche/", 9),
-    "es_diario": ("https://search.api.example/customsearch/v1", 10),
-}
-
-# Base URLs of the other sources.
-VIDEO_API = "https://api.vidhub.example/v3"
-MOVIE_SITE = "https://www.moviedb.example"
-COMIC_A_SITE = "https://www.toonhub.example"
-COMIC_B_SITE = "https://www.tapline.example"
+from mediaflow.operators import media, video
 
-# Page sizes the listing APIs are asked for.
-COMMENT_PAGE_SIZE = 100
-PLAYLIST_PAGE_SIZE = 50
 # Items per page of the second comic platform; a full page means another may follow.
 COMIC_B_EPISODES_PER_PAGE, COMIC_B_COMMENTS_PER_PAGE = 20, 10
 
-
-def _templates() -> list[tuple[str, str, str, str]]:
-    """(source, seed type, kind, URL pattern) rows. Placeholders: {q} URL-encoded seed,
-    {id} raw seed."""
-    rows = [
-        (src, "keyword", "listing", f"{base}?q={{q}}&page=1&src={n}")
-        for src, (base, n) in NEWS_ENDPOINTS.items()
-    ]
-    rows += [
-        ("video", "channel", "channel", f"{VIDEO_API}/channels?part=snippet,statistics&id={{id}}"),
-        ("video", "channel", "channel_search", f"{VIDEO_API}/search?part=id&channelId={{id}}&type=video"),
-        ("video", "playlist", "playlist", f"{VIDEO_API}/playlists?part=snippet&id={{id}}"),
-        ("video", "playlist", "playlist_items",
-         f"{VIDEO_API}/playlistItems?part=snippet&playlistId={{id}}&maxResults={PLAYLIST_PAGE_SIZE}"),
-        ("video", "video", "video", f"{VIDEO_API}/videos?part=snippet,statistics&id={{id}}"),
-        ("video", "video", "comments",
-         f"{VIDEO_API}/commentThreads?part=snippet,replies&videoId={{id}}&maxResults={COMMENT_PAGE_SIZE}"),
-        ("movie", "id", "movie", f"{MOVIE_SITE}/title/tt{{id}}"),
-        ("movie", "id", "reviews", f"{MOVIE_SITE}/title/tt{{id}}/reviews/_ajax"),
-        ("comic_a", "webtoon", "series", f"{COMIC_A_SITE}/list?title_no={{id}}"),
-        ("comic_b", "webtoon", "series", f"{COMIC_B_SITE}/series/{{id}}/info"),
-        ("comic_b", "webtoon", "episodes", f"{COMIC_B_SITE}/series/{{id}}/episodes?page=1&sort=OLDEST"),
-    ]
-    return rows
-
-
-# Meta key that carries a seed of each type to the responses.
-_META_KEY = {"keyword": "keyword", "channel": "channel", "playlist": "playlist", "video": "video",
-             "id": "movie", "webtoon": "webtoon"}
+# A place in a URL pattern that a value is filled into.
+_PLACEHOLDER = r"\{[a-z_]+\}"
 
 
 def seed_ids(seeds: DataFrame) -> DataFrame:
-    """Seeds given as URLs become ids: a movie URL gives its id, a series URL its title_no,
-    a video URL its ``v`` parameter. URL seeds are typed by the source they belong to."""
-    seed = F.col("seed")
-    is_url = seed.contains("://")
+    """Seeds given as URLs become ids where the id says as much: a movie URL gives its id, a video
+    URL its ``v`` parameter, a series URL of the second comic platform its name. Other URLs of
+    movies and of the first platform, whose URLs name the language, are asked for as they stand."""
+    seed, source = F.col("seed"), F.col("source")
+    is_url = (F.col("seed_type") == "url") | seed.contains("://")
     movie = F.regexp_extract(seed, r"/title/tt([^/?#]*)", 1)
+    series = F.regexp_extract(seed, r"/series/([^/?#]+)", 1)
+
+    def typed(seed_type: str, value: Column) -> Column:
+        return F.struct(F.lit(seed_type).alias("t"), value.alias("v"))
+
     by_source = (
-        F.when(F.col("source") == "movie", F.struct(F.lit("id").alias("t"), movie.alias("v")))
-        .when(F.col("source") == "comic_a", F.struct(F.lit("webtoon").alias("t"), urls.query_param(seed, "title_no").alias("v")))
-        .when(F.col("source") == "video", F.struct(F.lit("video").alias("t"), urls.query_param(seed, "v").alias("v")))
-    )
-    typed = seeds.withColumn("_u", F.when((F.col("seed_type") == "url") | is_url, by_source))
-    return typed.select(
-        "job_id", "source",
-        F.coalesce(F.col("_u.t"), F.col("seed_type")).alias("seed_type"),
-        F.coalesce(F.when(F.col("_u.v") != "", F.col("_u.v")), F.when(F.col("_u").isNull(), seed)).alias("seed"),
-    ).where(F.col("seed").isNotNull())
-
-
-def build_requests(spark: SparkSession, seeds: DataFrame) -> DataFrame:
-    """First requests of every seed: (job_id, source, kind, url, page, meta)."""
-    templates = (
-        spark.createDataFrame(_templates(), "source string, seed_type string, kind string, pattern string")
+        F.when((source == "movie") & (movie != ""), typed("id", movie))
+        .when(source == "video", typed("video", urls.query_param(seed, "v")))
+        .when((source == "comic_b") & (series != ""), typed("webtoon", series))
+        .when(source.isin("movie", "comic_a"), typed("url", seed))
     )
-    rows = seed_ids(seeds).join(templates, ["source", "seed_type"])
-    url = F.replace(
-        F.replace(F.col("pattern"), F.lit("{q}"), F.url_encode(F.col("seed"))), F.lit("{id}"), F.col("seed")
+    chosen = F.coalesce(F.when(is_url, by_source), typed(F.col("seed_type"), seed))
+    return seeds.withColumn("_u", chosen).withColumns({"seed_type": F.col("_u.t"), "seed": F.col("_u.v")}).drop(
+        "_u").where(F.col("seed") != "")
+
+
+def _filled_map(**entries: Column) -> Column:
+    """A map of the entries that are not null."""
+    pairs = [x for name, value in entries.items() for x in (F.lit(name), value)]
+    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+
+
+def seed_parents(seeds: DataFrame) -> DataFrame:
+    """The seeds of jobs, with the job's period (``begin``, ``end``), as parents of requests.
+
+    A movie seed is an id already, so the requests of a found movie start from it too.
+    """
+    found = F.when(F.col("seed_type") == "id", F.array(F.lit("id"), F.lit("found_movie")))
+    return seed_ids(seeds).select(
+        "job_id", "source", F.explode(F.coalesce(found, F.array("seed_type"))).alias("parent"),
+        F.col("seed").alias("key"), _filled_map(seed=F.col("seed"), id=F.col("seed")).alias("values"),
+        _filled_map(episode=F.lit(None).cast("string")).alias("context"), "begin", "end",
     )
-    meta_key = F.coalesce(
-        *[F.when(F.col("seed_type") == t, F.lit(k)) for t, k in _META_KEY.items()]
+
+
+def found_parents(responses: DataFrame) -> DataFrame:
+    """Videos, movies, series and episodes in captured responses as parents of requests.
+
+    They belong to no single job, so ``job_id`` and the period are null.
+    """
+    videos = responses.where(F.col("source") == "video")
+    movies = responses.where((F.col("source") == "movie") & (F.col("kind") == "movie"))
+    series = media.comic_series(responses).select("webtoon_id", "lang")
+    episodes = media.comic_episodes(responses).join(series, "webtoon_id", "left")
+    platform = F.when(F.col("webtoon_id").startswith("N"), "comic_a").otherwise("comic_b")
+    series_id = F.substring("webtoon_id", 2, 1 << 30)
+
+    def parents(rows: DataFrame, source: Column, parent: str, key: str, episode: Column | None = None, **values: Column) -> DataFrame:
+        return rows.where(F.col(key).isNotNull()).select(
+            F.lit(None).cast("bigint").alias("job_id"), source.alias("source"), F.lit(parent).alias("parent"),
+            F.col(key).alias("key"), _filled_map(**values).alias("values"),
+            _filled_map(episode=F.lit(None).cast("string") if episode is None else episode).alias("context"),
+            F.lit(None).cast("date").alias("begin"), F.lit(None).cast("date").alias("end"),
+        )
+
+    found_videos = video.video_listings(videos).select("video_id").union(video.video_ids(videos)).distinct()
+    found_movies = movies.select(media.movie_id_of(F.col("request_url")).alias("movie_id")).distinct()
+    lang, number = F.col("lang"), F.col("episode_no")
+    return (
+        parents(found_videos, F.lit("video"), "found_video", "video_id", id=F.col("video_id"))
+        .unionByName(parents(found_movies, F.lit("movie"), "found_movie", "movie_id", id=F.col("movie_id")))
+        .unionByName(parents(series, platform, "found_series", "webtoon_id", id=series_id))
+        .unionByName(parents(
+            episodes, platform, "found_episode", "webtoon_id", number, id=series_id, episode_no=number,
+            episode_id=F.col("episode_id"), lang=lang, locale=F.when(lang == "zh", "tw").otherwise(lang),
+        ))
     )
-    page = F.when(F.col("kind") == "listing", F.lit(1))
-    meta = F.when(
-        page.isNotNull(), F.create_map(meta_key, F.col("seed"), F.lit("page"), page.cast("string"))
-    ).otherwise(F.create_map(meta_key, F.col("seed")))
-    out = rows.select("job_id", "source", "kind", url.alias("url"), page.alias("page"), meta.alias("meta"))
-    return out.dropDuplicates(["job_id", "source", "kind", "url"])
+
+
+def _filled_url(pattern: Column, values: Column) -> Column:
+    """``pattern`` with its placeholders filled; null if one outside the query has no value.
+
+    Values are URL-encoded, and escaped first where the pattern puts them into a JSON string. A
+    pattern that is one placeholder takes a whole URL. A query parameter without a value is left out.
+    """
+
+    def fill(url: Column, entry: Column) -> Column:
+        name, value = F.concat(F.lit("{"), entry["key"], F.lit("}")), entry["value"]
+        quoted = F.concat(F.lit('"'), name, F.lit('"'))
+        escaped = F.when(pattern.contains(quoted), F.regexp_replace(value, r'(["\\\\])', r"\\$1")).otherwise(value)
+        return F.replace(url, name, F.when(pattern == name, value).otherwise(F.url_encode(escaped)))
+
+    url = F.aggregate(F.map_entries(values), pattern, fill)
+    short = F.regexp_replace(F.regexp_replace(url, rf"(?<=[?&])[^?&]*{_PLACEHOLDER}[^&]*(&|$)", ""), "[?&]$", "")
+    return F.when(~url.rlike(_PLACEHOLDER), url).when(~short.rlike(_PLACEHOLDER), short)
+
+
+def build_requests(parents: DataFrame, templates: DataFrame) -> DataFrame:
+    """First requests of every parent: (job_id, source, kind, url, page, meta).
+
+    ``parents`` come from ``seed_parents`` and ``found_parents``; each takes the templates of its
+    source and kind of parent. Only listings have pages, and a template may ask for several.
+    """
+    is_listing = F.col("kind") == "listing"
+    pages = F.when(is_listing, F.sequence(F.lit(1), F.col("pages"))).otherwise(F.array(F.lit(None).cast("int")))
+    rows = parents.join(templates, ["source", "parent"]).withColumn("page", F.explode(pages))
+
+    def date(name: str) -> Column:
+        return F.call_function("date_format", F.col(name), F.col("date_format"))
+
+    page = F.col("page").cast("string")
+    values = F.map_concat("values", _filled_map(begin=date("begin"), end=date("end"), page=page))
+    meta = F.map_concat(F.create_map("meta_key", "key"), "context", _filled_map(page=page))
+    out = rows.select("job_id", "source", "kind", _filled_url(F.col("url"), values).alias("url"), "page", meta.alias("meta"))
+    return out.where(F.col("url").isNotNull()).dropDuplicates(["job_id", "source", "kind", "url"])
 
 
 # --- Next pages -----------------------------------------------------------------------------

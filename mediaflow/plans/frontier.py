@@ -10,6 +10,7 @@ from mediaflow.operators import frontier, paging, video
 from mediaflow.operators import news as news_ops
 from mediaflow.operators.common import lowest_per_key
 from mediaflow.plans import sql_text
+from mediaflow.plans.news import DEFAULT_PERIOD
 from mediaflow.sources import read_table, scan_responses
 
 # Domains the request filter lets through.
@@ -155,8 +156,17 @@ WHERE h IN ('ukherald.example', 'jpsun.example', 'search.api.example')
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First requests of every job's seeds, with the seed carried in ``meta``."""
-    return paging.build_requests(spark, frontier.expand_seeds(_jobs(spark, data_dir)))
+    """First requests of every job's seeds, and of the videos, movies, series and episodes found in
+    the captured responses, with the parent carried in ``meta``."""
+    jobs = _jobs(spark, data_dir)
+    periods = frontier.job_ranges(jobs).select(
+        "job_id",
+        F.when(F.col("begin_date").isNull(), F.lit(DEFAULT_PERIOD[0])).otherwise(F.col("begin")).alias("begin"),
+        F.when(F.col("end_date").isNull(), F.lit(DEFAULT_PERIOD[1])).otherwise(F.col("end")).alias("end"),
+    )
+    seeds = paging.seed_parents(frontier.expand_seeds(jobs).join(periods, "job_id"))
+    found = paging.found_parents(scan_responses(spark, data_dir, ["video", "movie", "comic_a", "comic_b"]))
+    return paging.build_requests(seeds.unionByName(found), read_table(spark, data_dir, "request_templates"))
 
 
 def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,13 +175,17 @@ def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.next_page_requests(listings)
 
 
+# Where a request still to fetch comes from; the first wins when several ask for one URL.
+ORIGINS = ["seed", "next_page", "hit", "found"]
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests still to fetch: first requests of the seeds, next pages of captured listings
-    and the article pages of usable hits, minus every URL identity already requested or
-    fetched; one row per identity (first requests, then next pages, then articles, then seq).
+    """Requests still to fetch: first requests of the seeds, next pages of captured listings,
+    the article pages of usable hits and first requests of found items, minus every URL identity
+    already requested or fetched; one row per identity (in this order of origins, then by seq).
     """
     first = build_requests(spark, data_dir).select(
-        F.lit(0).alias("origin"), F.lit(None).cast("bigint").alias("parent_seq"), "source", "kind", "url", "page", "meta"
+        F.when(F.col("job_id").isNotNull(), 0).otherwise(3).alias("origin"), F.lit(None).cast("bigint").alias("parent_seq"), "source", "kind", "url", "page", "meta"
     )
     nxt = next_page_requests(spark, data_dir).select(
         F.lit(1).alias("origin"), F.col("seq").alias("parent_seq"), "source", "kind", "url", "page", "meta"
@@ -199,7 +213,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     best = lowest_per_key(fresh.withColumn("_order", F.coalesce(F.col("parent_seq"), F.lit(-1))), ["_id"],
                           ["origin", "_order", "_pos"], ["parent_seq", "source", "kind", "url", "page", "meta"])
     return best.select(
-        F.when(F.col("origin") == 0, "seed").when(F.col("origin") == 1, "next_page").otherwise("hit").alias("origin"),
+        F.element_at(F.array(*map(F.lit, ORIGINS)), F.col("origin") + 1).alias("origin"),
         "parent_seq", "source", "kind", "url", "page", "meta",
     )
 

@@ -38,6 +38,10 @@ JOBS = (
 )
 HUBS = ("region string, handle string")
 CIRCLES = ("region string, lat double, lon double, radius_km double")
+REQUEST_TEMPLATES = (
+    "template string, source string, parent string, kind string, meta_key string, url string, "
+    "date_format string, pages int"
+)
 PAGES = ("page_id bigint, url string, html string")
 DOCUMENTS = ("doc_id bigint, text string")
 
@@ -51,6 +55,7 @@ TABLES = {
     "jobs": JOBS,
     "hubs": HUBS,
     "circles": CIRCLES,
+    "request_templates": REQUEST_TEMPLATES,
     "pages": PAGES,
     "documents": DOCUMENTS,
 }
