@@ -114,18 +114,25 @@ def log_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """
     # Shuffle the raw lines, then parse: the parse runs spread over all (log, chunk) tasks.
     chunked = chunk_lines_of(lines.select("log_id", "line_no", "line"), chunk_lines)
-    assigned = assign_records(parse_lines(chunked), chunk_lines).where(F.col("record_no").isNotNull())
+    return fold_records(parse_lines(chunked), chunk_lines).drop("last_line")
+
+
+def fold_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The records of parsed lines, as ``log_records`` gives them, with the number of each one's
+    last line (``last_line``)."""
+    assigned = assign_records(parsed, chunk_lines).where(F.col("record_no").isNotNull())
     header = F.struct("time", "location", "level", "msg")
     cont = F.when(~F.col("is_header"), F.struct("line_no", "line"))
     grouped = assigned.groupBy("log_id", "record_no").agg(
         F.max(F.when(F.col("is_header"), header)).alias("h"),
         F.array_sort(F.collect_set(cont)).alias("cont"),
+        F.max("line_no").alias("last_line"),
     )
     content = F.array_join(F.transform("cont", lambda c: F.concat(F.lit("\n"), c["line"])), "")
     return grouped.select(
         "log_id", F.col("record_no").alias("line_no"),
         "h.time", "h.location", "h.level", "h.msg",
-        content.alias("content"),
+        content.alias("content"), "last_line",
     )
 
 
@@ -259,6 +266,30 @@ def log_report(records: DataFrame) -> DataFrame:
     )
 
 
+def add_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The report of two runs of records, from the report of each; ``later`` has the later lines."""
+    columns = ["status", "start_time", "finish_time", "last_time", "items", "level_counts", "response_counts", "error_counts"]
+    both = earlier.select("log_id", F.struct(*columns).alias("a")).join(
+        later.select("log_id", F.struct(*columns).alias("b")), "log_id", "full_outer"
+    )
+    zero, none = F.lit(0).cast("bigint"), F.create_map().cast("map<string,bigint>")
+
+    def added(x: Column, y: Column) -> Column:
+        return F.coalesce(x, zero) + F.coalesce(y, zero)
+
+    def added_maps(name: str) -> Column:
+        maps = (F.coalesce(f"{side}.{name}", none) for side in "ab")
+        return F.map_zip_with(*maps, lambda k, x, y: added(x, y)).alias(name)
+
+    return both.select(
+        "log_id",
+        F.when(F.col("b.status") != "ready", F.col("b.status")).otherwise(F.coalesce("a.status", F.lit("ready"))).alias("status"),
+        *[F.coalesce(f"b.{name}", f"a.{name}").alias(name) for name in columns[1:4]],
+        added(F.col("a.items"), F.col("b.items")).alias("items"),
+        *map(added_maps, columns[5:]),
+    )
+
+
 def log_summary(records: DataFrame) -> DataFrame:
     """All statistics as (log_id, name, value) text rows."""
     fmt = HEADER_TIME_FORMAT

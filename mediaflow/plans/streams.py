@@ -10,8 +10,7 @@ from mediaflow.sources.tables import table_pattern
 from mediaflow.streaming import logs as log_stream
 from mediaflow.streaming import video as video_stream
 
-# Files per micro-batch: bounds the lines one log contributes to a batch, and so the size of
-# any group the per-log fold holds at once.
+# Files per micro-batch: bounds what a failed batch has to do again.
 FILES_PER_BATCH = 64
 
 

@@ -1,204 +1,102 @@
 """Crawl logs as a stream: records emitted once complete, and running statistics per log.
 
-Lines are parsed by the same JVM expressions as the batch job (``operators.logs.parse_lines``);
-only the order-dependent fold runs in Python, per log, inside ``applyInPandasWithState``. The
-state of a log is its open record (the last header and the continuation lines seen so far) and,
-for statistics, the counters folded from its completed records - never the log's lines. A record
-is complete when the next header of its log arrives, so a traceback split between two batches
-stays one record.
-
-Sinks are written in ``foreachBatch`` and are safe to replay: completed records are inserted
-only when their (log_id, line_no) is absent, and per-batch snapshots carry the batch id, so a
-re-run batch writes the same snapshot again and readers take the latest one per log.
+Each micro-batch is folded by the operators of the batch job (``operators.logs``), in chunks of line
+numbers, so no task holds the lines of a whole log. Between batches only the open record of each log
+is kept (the last header and the continuation lines seen so far) and, for statistics, the report of
+its completed records. A record is complete when the next header of its log arrives, so a traceback
+split between two batches stays one record.
+
+All tables are written in ``foreachBatch`` and are safe to replay: completed records are inserted
+only when their (log_id, line_no) is absent, and what is kept for the next batch carries the batch
+id. A re-run batch starts from what the batch before it left and writes the same rows again, and
+readers take one row per log.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mediaflow import schemas
 from mediaflow.operators import logs
 from mediaflow.operators.common import lowest_per_key
 from mediaflow.operators.sinks import append_new, read_stored
 
-_TIME = "yyyy-MM-dd HH:mm:ss"
-_RESPONSE = re.compile(r"^Crawled \((\d{3})\)")
-_MAIN_LEVELS = list(logs.MAIN_LEVELS)
+RECORD_COLUMNS = ["log_id", "line_no", "time", "location", "level", "msg", "content"]
+STATS_COLUMNS = [
+    "log_id", "status", "start_time", "finish_time", "last_time", "items", "level_counts",
+    "response_counts", "error_counts",
+]
 
-STATE_SCHEMA = (
-    "seen_line long, has_open boolean, o_line long, o_time string, o_location string, "
-    "o_level string, o_msg string, o_content string, status string, start_time string, "
-    "finish_time string, last_time string, items long, levels string, responses string, errors string"
+_OPEN = (
+    "log_id string, line_no bigint, time timestamp_ntz, location string, level string, msg string, "
+    "content string, last_line bigint"
 )
-OUT_SCHEMA = (
-    "kind string, log_id string, line_no long, time string, location string, level string, msg string, "
-    "content string, status string, start_time string, finish_time string, last_time string, "
-    "items long, levels string, responses string, errors string"
+_REPORT = (
+    "status string, start_time timestamp_ntz, finish_time timestamp_ntz, last_time timestamp_ntz, items bigint, "
+    "level_counts map<string,bigint>, response_counts map<string,bigint>, error_counts map<string,bigint>"
 )
-_OUT_COLUMNS = [f.split()[0] for f in OUT_SCHEMA.split(", ")]
-
 
-def error_type(content: str) -> str:
-    """The last non-blank content line up to its first ':' (whole if none); '' if none."""
-    lines = [line for line in content.split("\n") if line.strip()]
-    return lines[-1].split(":", 1)[0] if lines else ""
 
+def _left_by(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What batch ``batch_id`` left for the next one: a row per log seen so far."""
+    stored = read_stored(spark, path, f"{schema}, batch_id bigint")
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id").dropDuplicates(["log_id"])
 
-_RECORD_FIELDS = ["line_no", "time", "location", "level", "msg", "content"]
 
+def _leave(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
-class _Fold:
-    """One log's open record and counters, loaded from and saved to the group state."""
 
-    def __init__(self, state: tuple | None):
-        if state is None:
-            self.seen, self.open = -1, None
-            self.status, self.start, self.finish, self.last, self.items = "ready", None, None, None, 0
-            self.levels, self.responses, self.errors = {}, {}, {}
-        else:
-            (self.seen, has_open, *rec, self.status, self.start, self.finish, self.last, self.items,
-             levels, responses, errors) = state
-            self.open = list(rec) if has_open else None
-            self.levels, self.responses, self.errors = json.loads(levels), json.loads(responses), json.loads(errors)
+def fold_batch(lines: DataFrame, before: DataFrame, chunk_lines: int = logs.CHUNK_LINES) -> DataFrame:
+    """The records of a batch of lines, continuing the open records ``before``.
 
-    def to_state(self) -> tuple:
-        rec = self.open if self.open is not None else [None] * 6
-        return (
-            self.seen, self.open is not None, *rec, self.status, self.start, self.finish, self.last,
-            self.items, json.dumps(self.levels), json.dumps(self.responses), json.dumps(self.errors),
-        )
-
-    @staticmethod
-    def _bump(counts: dict, series: pd.Series) -> None:
-        for k, v in series.value_counts().items():
-            counts[str(k)] = counts.get(str(k), 0) + int(v)
-
-    def add(self, done: pd.DataFrame) -> None:
-        """Fold completed records (columns ``_RECORD_FIELDS``, in line order) into the counters."""
-        if done.empty:
-            return
-        msg = done["msg"].fillna("")
-        self._bump(self.levels, done["level"].dropna())
-        self._bump(self.responses, msg.str.extract(_RESPONSE, expand=False).dropna())
-        self.items += int(msg.str.startswith("Scraped from").sum())
-        errors = done[done["level"] == "ERROR"]
-        self._bump(self.errors, errors["content"].fillna("").map(error_type))
-        run = msg.str.startswith("Scrapy") & msg.str.contains("started", regex=False)
-        finish = msg.str.startswith("Spider closed") & ~run
-        markers = done[run | finish]
-        if not markers.empty:
-            self.status = "run" if bool(run[markers.index[-1]]) else "finish"
-        if run.any():
-            self.start = done.loc[run, "time"].iloc[-1]
-        if finish.any():
-            self.finish = done.loc[finish, "time"].iloc[-1]
-        self.last = done["time"].iloc[-1]
-
-    def snapshot(self, key: str) -> dict:
-        """Statistics including the still-open record, without folding it for good."""
-        view = _Fold(self.to_state())
-        if view.open is not None:
-            view.add(pd.DataFrame([view.open], columns=_RECORD_FIELDS))
-        levels = {lv: 0 for lv in _MAIN_LEVELS}
-        levels.update(view.levels)
-        return {
-            "kind": "stats", "log_id": key, "status": view.status, "start_time": view.start,
-            "finish_time": view.finish, "last_time": view.last, "items": view.items,
-            "levels": json.dumps(levels), "responses": json.dumps(view.responses),
-            "errors": json.dumps(view.errors),
-        }
-
-
-def _fold_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, emit_stats: bool):
-    """Extend the open record and close the records the batch completes, with column
-    operations over the batch's lines (one pass per batch, no loop over lines)."""
-    fold = _Fold(state.get if state.exists else None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["line_no"] > fold.seen].drop_duplicates("line_no").sort_values("line_no", kind="stable")
-    log_id = key[0]
-    done = pd.DataFrame(columns=_RECORD_FIELDS)
-    if not pdf.empty:
-        fold.seen = int(pdf["line_no"].iloc[-1])
-        header = pdf["is_header"].astype(bool).to_numpy()
-        record = pd.Series(header.cumsum(), index=pdf.index)
-        text = "\n" + pdf["line"].fillna("")
-        lead = text[(record == 0).to_numpy()]
-        if fold.open is not None and not lead.empty:
-            fold.open[5] = fold.open[5] + "".join(lead)
-        if header.any():
-            heads = pdf[header][["line_no", "time", "location", "level", "msg"]].reset_index(drop=True)
-            cont = ~header & (record > 0).to_numpy()
-            content = text[cont].groupby(record[cont]).agg("".join)
-            heads["content"] = content.reindex(range(1, len(heads) + 1)).fillna("").to_numpy()
-            heads["line_no"] = heads["line_no"].astype("int64")
-            closed = heads.iloc[:-1]
-            if fold.open is not None:
-                closed = pd.concat([pd.DataFrame([fold.open], columns=_RECORD_FIELDS), closed], ignore_index=True)
-            done = closed
-            fold.add(done)
-            fold.open = heads.iloc[-1].tolist()
-            fold.open[0] = int(fold.open[0])
-    state.update(fold.to_state())
-    if emit_stats:
-        out = [fold.snapshot(log_id)] if fold.open is not None or fold.last is not None else []
-        frame = pd.DataFrame(out, columns=_OUT_COLUMNS)
-    else:
-        frame = done.assign(kind="record", log_id=log_id)
-        if fold.open is not None:
-            frame = pd.concat(
-                [frame, pd.DataFrame([fold.open], columns=_RECORD_FIELDS).assign(kind="open", log_id=log_id)],
-                ignore_index=True,
-            )
-        frame = frame.reindex(columns=_OUT_COLUMNS)
-    for col in ("line_no", "items"):
-        frame[col] = frame[col].astype("Int64")
-    yield frame
-
-
-def _records_fold(key, batches, state):
-    return _fold_lines(key, batches, state, emit_stats=False)
-
-
-def _stats_fold(key, batches, state):
-    return _fold_lines(key, batches, state, emit_stats=True)
-
-
-def _parsed_stream(spark: SparkSession, lines_path: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.LOG_LINES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    parsed = logs.parse_lines(reader.parquet(lines_path))
-    return parsed.select(
-        "log_id", "line_no", "line", "is_header", F.date_format("time", _TIME).alias("time"),
-        "location", "level", "msg",
+    Lines up to the last one of an open record were folded by an earlier batch and are left out.
+    """
+    chunked = logs.chunk_lines_of(lines, chunk_lines)
+    seen = chunked.select("log_id", "_chunk").distinct().join(
+        before.select("log_id", F.col("last_line").alias("_seen")), "log_id"
     )
-
-
-def _folded(spark: SparkSession, lines_path: str, fold, max_files: int | None) -> DataFrame:
-    return _parsed_stream(spark, lines_path, max_files).groupBy("log_id").applyInPandasWithState(
-        fold, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    fresh = chunked.join(seen, ["log_id", "_chunk"], "left").where(
+        F.col("_seen").isNull() | (F.col("line_no") > F.col("_seen"))
     )
+    heads = before.select(
+        "log_id", "line_no", F.lit(None).cast("string").alias("line"), F.lit(True).alias("is_header"),
+        "time", "location", "level", "msg",
+    )
+    parsed = logs.parse_lines(fresh.select("log_id", "line_no", "line")).unionByName(heads)
+    begun = before.select("log_id", "line_no", F.col("content").alias("_begun"), F.col("last_line").alias("_last"))
+    records = logs.fold_records(parsed, chunk_lines).join(begun, ["log_id", "line_no"], "left")
+    return records.withColumns({
+        "content": F.concat(F.coalesce("_begun", F.lit("")), "content"),
+        "last_line": F.greatest("last_line", "_last"),
+    }).drop("_begun", "_last")
 
 
-def _ntz(col: str):
-    return F.to_timestamp_ntz(F.col(col), F.lit(_TIME))
-
-
-RECORD_COLUMNS = ["log_id", "line_no", "time", "location", "level", "msg", "content"]
+def _split_open(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The completed records, and the last one of each log."""
+    newest = records.groupBy("log_id").agg(F.max("line_no").alias("line_no"))
+    key = ["log_id", "line_no"]
+    return records.join(newest, key, "left_anti"), records.join(newest, key, "left_semi")
 
 
-def _record_rows(df: DataFrame) -> DataFrame:
-    return df.select("log_id", "line_no", _ntz("time").alias("time"), "location", "level", "msg", "content")
+def _run(
+    spark: SparkSession, lines_path: str, out_dir: str, max_files: int | None, write: Callable[[DataFrame, int], None]
+) -> None:
+    reader = spark.readStream.schema(schemas.LOG_LINES)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    query = (
+        reader.parquet(lines_path).writeStream.foreachBatch(write)
+        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
 
 def run_record_stream(
@@ -207,49 +105,36 @@ def run_record_stream(
     """Process every available log-line file in the folder ``lines_path`` once (``availableNow``)
     and stop.
 
-    ``out_dir`` holds the checkpoint, the ``records`` table and the ``open`` snapshots; running
+    ``out_dir`` holds the checkpoint, the ``records`` table and the ``open`` records; running
     again with the same ``out_dir`` resumes from the checkpoint.
     """
-    records_path = os.path.join(out_dir, "records")
     open_path = os.path.join(out_dir, "open")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        done = _record_rows(batch.where(F.col("kind") == "record")).withColumn("_order", F.lit(0))
-        append_new(done, records_path, ["log_id", "line_no"], "_order", RECORD_COLUMNS)
-        snap = _record_rows(batch.where(F.col("kind") == "open")).withColumn("batch_id", F.lit(batch_id))
-        snap.write.mode("append").parquet(open_path)
-        batch.unpersist()
+        before = _left_by(batch.sparkSession, open_path, batch_id - 1, _OPEN)
+        records = fold_batch(batch, before).persist()
+        done, still_open = _split_open(records)
+        append_new(
+            done.withColumn("_order", F.lit(0)), os.path.join(out_dir, "records"), ["log_id", "line_no"], "_order",
+            RECORD_COLUMNS,
+        )
+        _leave(still_open, open_path, batch_id)
+        records.unpersist()
 
-    query = (
-        _folded(spark, lines_path, _records_fold, max_files).writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    _run(spark, lines_path, out_dir, max_files, write)
 
 
 def stream_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records emitted so far: completed ones, plus each log's latest open record."""
+    """Records emitted so far: completed ones, plus each log's open record."""
     done = read_stored(spark, os.path.join(out_dir, "records"))
-    snaps = read_stored(spark, os.path.join(out_dir, "open"))
-    if snaps is not None:
-        latest = Window.partitionBy("log_id")
-        snaps = snaps.withColumn("_last", F.max("batch_id").over(latest)).where(
-            F.col("batch_id") == F.col("_last")
-        ).select(RECORD_COLUMNS).dropDuplicates(["log_id", "line_no"])
-    if done is None:
-        return snaps
-    if snaps is None:
+    left = read_stored(spark, os.path.join(out_dir, "open"))
+    if left is None:
         return done
-    return done.unionByName(snaps.join(done.select("log_id", "line_no"), ["log_id", "line_no"], "left_anti"))
-
-
-STATS_COLUMNS = [
-    "log_id", "status", "start_time", "finish_time", "last_time", "items", "level_counts",
-    "response_counts", "error_counts",
-]
+    newest = left.agg(F.max("batch_id").alias("batch_id"))
+    still_open = left.join(newest, "batch_id").select(RECORD_COLUMNS).dropDuplicates(["log_id"])
+    if done is None:
+        return still_open
+    return done.unionByName(still_open.join(done.select("log_id", "line_no"), ["log_id", "line_no"], "left_anti"))
 
 
 def run_stats_stream(
@@ -257,26 +142,24 @@ def run_stats_stream(
 ) -> None:
     """Fold every available log-line file into running statistics (``availableNow``), writing
     one updated row per touched log after each batch."""
-    path = os.path.join(out_dir, "stats")
-    counts = "map<string,bigint>"
+    open_path = os.path.join(out_dir, "open")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "log_id", "status", _ntz("start_time").alias("start_time"), _ntz("finish_time").alias("finish_time"),
-            _ntz("last_time").alias("last_time"), "items",
-            F.from_json("levels", counts).alias("level_counts"),
-            F.from_json("responses", counts).alias("response_counts"),
-            F.from_json("errors", counts).alias("error_counts"),
-            F.lit(batch_id).alias("batch_id"),
-        ).write.mode("append").parquet(path)
-
-    query = (
-        _folded(spark, lines_path, _stats_fold, max_files).writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+        before = _left_by(batch.sparkSession, open_path, batch_id - 1, f"{_OPEN}, report struct<{_REPORT}>")
+        records = fold_batch(batch, before).persist()
+        done, still_open = _split_open(records)
+        reported = before.where(F.col("report").isNotNull()).select("log_id", "report.*")
+        report = logs.add_reports(reported, logs.log_report(done)).persist()
+        touched = still_open.join(before.select("log_id", "last_line"), ["log_id", "last_line"], "left_anti")
+        logs.add_reports(report, logs.log_report(still_open)).join(touched.select("log_id"), "log_id", "left_semi").withColumn(
+            "batch_id", F.lit(batch_id)
+        ).write.mode("append").parquet(os.path.join(out_dir, "stats"))
+        kept = report.select("log_id", F.struct(*STATS_COLUMNS[1:]).alias("report"))
+        _leave(still_open.join(kept, "log_id", "left"), open_path, batch_id)
+        report.unpersist()
+        records.unpersist()
+
+    _run(spark, lines_path, out_dir, max_files, write)
 
 
 def stream_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -285,7 +168,3 @@ def stream_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return lowest_per_key(
         rows.withColumn("_neg", -F.col("batch_id")), ["log_id"], ["_neg"], STATS_COLUMNS[1:]
     ).select(STATS_COLUMNS)
-
-
-# The fold runs in Python workers, which may not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

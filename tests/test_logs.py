@@ -132,3 +132,22 @@ def _stats(spark, landing, scratch):
     out = os.path.join(scratch, "stats")
     log_stream.run_stats_stream(spark, landing, out, max_files=1)
     return out
+
+
+def test_a_batch_continues_open_records_in_chunks(spark):
+    """Folding in two steps with chunks of three lines equals one fold; seen lines count once."""
+    df = lines_df(spark)
+    none = spark.createDataFrame([], log_stream._OPEN)
+    first = log_stream.fold_batch(df.where("line_no < 9"), none, chunk_lines=3)
+    done, still_open = log_stream._split_open(first)
+    rest = log_stream.fold_batch(df.where("line_no > 4"), still_open, chunk_lines=3)
+    got = done.unionByName(rest).select(log_stream.RECORD_COLUMNS).collect()
+    assert sorted(map(tuple, got)) == model_records()
+
+
+def test_streams_fold_without_python(spark):
+    """No task is handed all lines of a log: a batch is folded by Spark's own operators."""
+    none = spark.createDataFrame([], log_stream._OPEN)
+    plan = log_stream.fold_batch(lines_df(spark), none)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    assert "hashpartitioning(log_id" in plan and "_chunk" in plan
