@@ -134,6 +134,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     never becomes a component_id unless no document of the group has one. Other columns are
     ignored. Equal fingerprints are merged before any pair is looked for, so copies cost nothing.
     """
+    return _grouped(docs, words, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """``(doc_id, print, component, component_id)``; ``component`` is a fingerprint of the group."""
     prints = fingerprints(docs, words).checkpoint()
     groups = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     members = connected_components(links(groups.select("print"), radius))
@@ -141,22 +148,30 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
         "component", F.coalesce("component", "print")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = named.join(smallest, "component").select("print", "component_id")
-    return prints.join(found, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    found = named.join(smallest, "component").select("print", "component", "component_id")
+    return prints.join(found, "print").select("doc_id", "print", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id, all columns.
 
-    Rows that repeat a doc_id count as copies, so one of them stays. Rows without a doc_id cannot
-    be told apart by name and are all kept.
+    Rows that repeat a doc_id are told apart by their fingerprints, so each group keeps its own row.
+    Rows without a doc_id cannot be told apart by name and are all kept.
     """
-    groups = near_duplicates(docs, words, radius)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+
+    @F.arrow_udf("long")
+    def printed(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, words) for t in texts.to_pylist()], np.uint64).view(np.int64))
+
+    groups = _grouped(docs, words, radius)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("component", "doc_id").agg(
+        F.min("print").alias("_print")
+    )
+    repeated = groups.groupBy("doc_id").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("doc_id")
+    single = docs.join(first.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn("_print", printed("text"))
+    chosen = several.join(first, ["doc_id", "_print"], "left_semi").dropDuplicates(["doc_id", "_print"])
+    return single.unionByName(chosen.select(docs.columns)).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
