@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,3 +40,13 @@ def map_batches(df: DataFrame, start: Callable[[], Callable], schema: str) -> Da
             )
 
     return df.mapInArrow(run, schema)
+
+
+def grouped_rows(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Runs of rows with equal first ``keys`` columns: those values, and the rest of each row.
+
+    The batches must be sorted by these columns. Only one run is held in memory.
+    """
+    rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for key, run in groupby(rows, lambda row: row[:keys]):
+        yield key, [row[keys:] for row in run]
