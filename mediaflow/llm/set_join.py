@@ -6,8 +6,8 @@ same but for one. How many ranges a size band has, and which of them are also lo
 shingle left out, is chosen by cost from the number of documents in the band. Equal keys only
 propose pairs; a parity sketch rules most false ones out, and the full sets decide.
 
-Only groups are asked for, so a group of thousands of near copies is not compared pair by pair: each
-set is first tied to its closest neighbour, and then only sets of different groups are compared.
+Only groups are asked for, so not all pairs of thousands of near copies are verified: first a forest of
+the closest pairs of each key, and then only pairs of sets that this left in different groups.
 """
 
 from __future__ import annotations
@@ -186,10 +186,11 @@ def choose_ranges(sets: DataFrame, similar: int) -> dict[int, Ranges]:
 
 
 def shared_keys(docs: DataFrame, plan: dict[int, Ranges], words: int, similar: int) -> DataFrame:
-    """``(key, id, previous)``: the sets of every key that two sets or more have, in a row.
+    """``(key, id, previous, crowded)``: the sets of every key that two sets or more have.
 
-    ``id`` is the first half of a set's digest. A task writes the keys of equal sets once, so copies
-    make no key hot. Sorted keys are read as a stream that holds two rows of the batch before.
+    ``id`` is the first half of a set's digest, ``previous`` that of the row before with the same key,
+    and ``crowded`` keys have more than two sets. A task writes the keys of equal sets once, so copies
+    make no key hot. Sorted keys are read as a stream that holds four rows of the batch before.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,31 +212,38 @@ def shared_keys(docs: DataFrame, plan: dict[int, Ranges], words: int, similar: i
         for batch in batches:
             if batch.num_rows:
                 rows = np.stack([c.to_numpy() for c in batch.columns])
-                rows = np.concatenate([_other_key(rows[:, :1]) if last is None else last, rows], axis=1)
+                rows = np.concatenate([_other_keys(rows[:, :1]) if last is None else last, rows], axis=1)
                 rows = rows[:, np.append(True, (np.diff(rows) != 0).any(0))]
                 yield _in_company(rows)
-                last = rows[:, -2:]
+                last = rows[:, -4:]
         if last is not None:
-            yield _in_company(np.concatenate([last, _other_key(last[:, -1:])], axis=1))
+            yield _in_company(np.concatenate([last, _other_keys(last[:, -1:])], axis=1))
 
     dealt = docs.select("text").mapInArrow(keys, "key long, id long").repartition("key").sortWithinPartitions("key", "id")
-    return dealt.mapInArrow(neighbours, "key long, id long, previous long")
+    return dealt.mapInArrow(neighbours, "key long, id long, previous long, crowded boolean")
 
 
 def _id(node: bytes) -> int:
     return int.from_bytes(node[:8], "little", signed=True)
 
 
-def _other_key(row: np.ndarray) -> np.ndarray:
-    return row ^ np.array([[1], [0]])
+def _other_keys(row: np.ndarray) -> np.ndarray:
+    """Two rows of another key, to stand before the first row or after the last."""
+    return np.concatenate([row ^ np.array([[1], [0]]), row ^ np.array([[1], [1]])], axis=1)
 
 
 def _in_company(rows: np.ndarray) -> pa.RecordBatch:
-    """The rows but the first and last that share their key with a row beside them."""
-    after, before = rows[0, 1:-1] == rows[0, 2:], rows[0, 1:-1] == rows[0, :-2]
-    kept = after | before
-    columns = [pa.array(rows[0, 1:-1][kept]), pa.array(rows[1, 1:-1][kept]), pa.array(rows[1, :-2][kept], mask=~before[kept])]
-    return pa.RecordBatch.from_arrays(columns, ["key", "id", "previous"])
+    """The rows but the first and last two that share their key with a row beside them."""
+    keys, ids = rows
+    same = keys[1:] == keys[:-1]
+    before, after = same[1:-2], same[2:-1]
+    crowded = (before & after) | (before & same[:-3]) | (after & same[3:])
+    kept = before | after
+    columns = [
+        pa.array(keys[2:-2][kept]), pa.array(ids[2:-2][kept]), pa.array(ids[1:-3][kept], mask=~before[kept]),
+        pa.array(crowded[kept]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["key", "id", "previous", "crowded"])
 
 
 def full_sets(docs: DataFrame, sets: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -286,8 +294,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     )
 
 
-def sketched_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """``(a, b, apart)`` for the ``pairs(a, b)`` whose sketches allow them to be similar."""
+def within_sketches(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Those of the ``pairs(a, b)`` whose sketches allow them to be similar."""
 
     @F.arrow_udf("long")
     def apart(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -300,77 +308,111 @@ def sketched_pairs(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame
 
     measured = _pairs_of(pairs, sets, ["size", "sketch"]).withColumn("apart", apart("a_sketch", "b_sketch"))
     most = F.floor((F.col("a_size") + F.col("b_size")) * (100 - similar) / (100 + similar))
-    return measured.where(F.col("apart") <= most).select("a", "b", "apart")
+    return measured.where(F.col("apart") <= most).select("a", "b")
 
 
-def pairs_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame, similar: int) -> DataFrame:
-    """Pairs ``(a, b)`` of one key that are in different groups and whose sketches allow them.
+def compared(crowded: DataFrame, sets: DataFrame, similar: int, groups: DataFrame | None = None) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with one key whose sketches allow them to be similar.
 
-    ``groups(id, component)`` has the groups found so far. The sets of a key with over ``BLOCK`` sets
-    are dealt into blocks, and each pair of blocks is a task's work of its own.
+    At first each key only gives a forest of its closest pairs: where all pairs would connect sets, so
+    does the forest. With the ``groups(id, component)`` that it has led to, all pairs of different
+    groups are given. The sets of a key with over ``BLOCK`` sets are dealt into blocks, and each pair
+    of blocks is a task's work of its own.
     """
-    placed = shared.select("key", "id").join(groups, "id")
-    split = placed.groupBy("key").agg(
-        F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("most")
-    ).where("count > 2 and least <> most").select("key", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    named = sets.select("id", "size", "sketch")
+    named = named.withColumn("component", F.lit(None).cast("binary")) if groups is None else named.join(groups, "id")
     dealt = (
-        placed.join(split, "key")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .join(sets.select("id", "size", "sketch"), "id")
+        crowded.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .join(named, "id")
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "block", "id", "component", "size", "sketch")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
     )
+    every_pair = groups is not None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, low, high), rows in grouped_rows(batches, 3):
-            a, b = _near_pairs(rows, low != high, similar)
-            if a.size:
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found = pairs_between_groups(rows, low != high, similar) if every_pair else closest_pairs(rows, similar)
+            if found[0].size:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["a", "b"])
 
-    return dealt.mapInArrow(run, "a long, b long").distinct()
+    return _ordered(dealt.mapInArrow(run, "a long, b long"))
 
 
-def _near_pairs(rows: list[tuple], apart: bool, similar: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ``(block, id, component, size, sketch)`` to verify; ``apart``: of two blocks only."""
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _parities(sketches: list[bytes]) -> np.ndarray:
+    width = min(map(len, sketches))
+    return np.stack([folded(np.frombuffer(s, np.uint8), width) for s in sketches]).view(np.uint64)
+
+
+def closest_pairs(rows: list[tuple], similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """A forest of least distances over ``(block, id, component, size, sketch)``, without pairs too far apart."""
+    _, ids, _, sizes, sketches = zip(*rows, strict=True)
+    ids, sizes, parities = np.array(ids), np.array(sizes), _parities(sketches)
+    far = np.iinfo(np.int64).max
+    distance, nearest = np.full(len(rows), far), np.zeros(len(rows), np.int64)
+    waiting, at, found = np.ones(len(rows), bool), 0, []
+    for _ in range(len(rows) - 1):
+        waiting[at] = False
+        apart = np.bitwise_count(parities ^ parities[at]).sum(1, dtype=np.int64)
+        closer = (apart < distance) & (apart <= most_different(sizes + sizes[at], similar))
+        distance[closer], nearest[closer] = apart[closer], at
+        at = int(np.argmin(np.where(waiting, distance, far)))
+        if not waiting[at]:
+            at = int(np.argmax(waiting))
+        elif distance[at] < far:
+            found.append((nearest[at], at))
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return ids[a], ids[b]
+
+
+def pairs_between_groups(rows: list[tuple], apart: bool, similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ``(block, id, component, size, sketch)`` to verify; ``apart``: of two blocks only."""
     blocks, ids, groups, sizes, sketches = zip(*rows, strict=True)
     numbers: dict[bytes, int] = {}
     groups = [numbers.setdefault(group, len(numbers)) for group in groups]
-    blocks, ids, groups, sizes = map(np.array, (blocks, ids, groups, sizes))
-    width = min(map(len, sketches))
-    parities = np.stack([folded(np.frombuffer(s, np.uint8), width) for s in sketches]).view(np.uint64)
     found = [(np.empty(0, np.int64),) * 2]
-    for i in range(len(rows) - 1):
-        rest = slice(i + 1, None)
-        near = np.bitwise_count(parities[i] ^ parities[rest]).sum(1) <= most_different(sizes[i] + sizes[rest], similar)
-        near &= groups[rest] != groups[i]
-        if apart:
-            near &= blocks[rest] != blocks[i]
-        other = ids[rest][near]
-        found.append((np.minimum(ids[i], other), np.maximum(ids[i], other)))
+    if len(numbers) > 1:
+        blocks, ids, groups, sizes = map(np.array, (blocks, ids, groups, sizes))
+        parities = _parities(sketches)
+        for i in range(len(rows) - 1):
+            rest = slice(i + 1, None)
+            near = np.bitwise_count(parities[i] ^ parities[rest]).sum(1) <= most_different(sizes[i] + sizes[rest], similar)
+            near &= groups[rest] != groups[i]
+            if apart:
+                near &= blocks[rest] != blocks[i]
+            others = ids[rest][near]
+            found.append((np.full(others.size, ids[i]), others))
     return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
-def links(docs: DataFrame, sets: DataFrame, words: int, similar: int) -> DataFrame:
-    """Links ``(a, b)`` between digests that join what all similar pairs would join."""
+def set_groups(docs: DataFrame, sets: DataFrame, words: int, similar: int) -> DataFrame:
+    """``(node, component)`` of every set that is similar to another one."""
     shared = shared_keys(docs, choose_ranges(sets, similar), words, similar).checkpoint()
     full = full_sets(docs, sets, shared.select("id").distinct(), words).checkpoint()
-    beside = shared.where("previous is not null").select(F.col("previous").alias("a"), F.col("id").alias("b")).distinct()
-    near = sketched_pairs(beside, full, similar).checkpoint()
-    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart"))
-    closest = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    closest = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    first = similar_pairs(closest, full, similar).checkpoint()
-    found = connected_components(first).withColumnRenamed("node", "_node")
-    groups = full.select("id", "node").join(found, F.col("node") == F.col("_node"), "left").select(
-        "id", F.coalesce("component", "node").alias("component")
+    crowded = shared.where("crowded").select("key", "id")
+    counts = crowded.groupBy("key").count().where(F.col("count") > BLOCK)
+    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1).cast("long"))
+    crowded = crowded.join(counts, "key", "left").select("key", "id", blocks.alias("blocks"))
+    crowded = crowded.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    alone = shared.where("not crowded and previous is not null").select(F.col("previous").alias("a"), F.col("id").alias("b"))
+    alone = within_sketches(_ordered(alone), full, similar)
+    pairs = alone.unionByName(compared(crowded, full, similar)).distinct().checkpoint()
+    first = connected_components(similar_pairs(pairs, full, similar)).withColumnRenamed("node", "_node")
+    groups = full.select("id", "node").join(first, F.col("node") == F.col("_node"), "left").select(
+        "id", "node", F.coalesce("component", "node").alias("component")
     ).checkpoint()
-    between = _pairs_of(near.select("a", "b"), groups, ["component"]).where("a_component <> b_component").select("a", "b")
-    rest = between.unionByName(pairs_between_groups(shared, full, groups, similar)).distinct().join(closest, ["a", "b"], "left_anti")
-    return first.unionByName(similar_pairs(rest, full, similar))
+    rest = compared(crowded, full, similar, groups.select("id", "component")).join(pairs, ["a", "b"], "left_anti")
+    late = similar_pairs(rest, full, similar)
+    for side in "ab":
+        late = late.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"to_{side}")), side)
+    joined = connected_components(late.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return groups.join(joined, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, similar: int = SIMILAR) -> DataFrame:
@@ -384,7 +426,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similar: int = SIMILA
     """
     sets = digests(docs, words).checkpoint()
     named = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(links(docs, sets, words, similar)).withColumnRenamed("node", "_node")
+    members = set_groups(docs, sets, words, similar).withColumnRenamed("node", "_node")
     grouped = named.join(members, F.col("node") == F.col("_node"), "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component")
     )
