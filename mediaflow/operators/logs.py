@@ -114,25 +114,18 @@ def log_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """
     # Shuffle the raw lines, then parse: the parse runs spread over all (log, chunk) tasks.
     chunked = chunk_lines_of(lines.select("log_id", "line_no", "line"), chunk_lines)
-    return fold_records(parse_lines(chunked), chunk_lines).drop("last_line")
-
-
-def fold_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The records of parsed lines, as ``log_records`` gives them, with the number of each one's
-    last line (``last_line``)."""
-    assigned = assign_records(parsed, chunk_lines).where(F.col("record_no").isNotNull())
+    assigned = assign_records(parse_lines(chunked), chunk_lines).where(F.col("record_no").isNotNull())
     header = F.struct("time", "location", "level", "msg")
     cont = F.when(~F.col("is_header"), F.struct("line_no", "line"))
     grouped = assigned.groupBy("log_id", "record_no").agg(
         F.max(F.when(F.col("is_header"), header)).alias("h"),
         F.array_sort(F.collect_set(cont)).alias("cont"),
-        F.max("line_no").alias("last_line"),
     )
     content = F.array_join(F.transform("cont", lambda c: F.concat(F.lit("\n"), c["line"])), "")
     return grouped.select(
         "log_id", F.col("record_no").alias("line_no"),
         "h.time", "h.location", "h.level", "h.msg",
-        content.alias("content"), "last_line",
+        content.alias("content"),
     )
 
 
@@ -220,36 +213,50 @@ def _as_map(entries: Column, prefix: str) -> Column:
     ).cast("map<string,bigint>")
 
 
-def log_report(records: DataFrame) -> DataFrame:
-    """One row per log: status and times, items, and the level, response and error count maps.
+def report_parts(records: DataFrame) -> DataFrame:
+    """``(log_id, name, count, items, status, start, finish, last)``: what a report is made of.
 
-    Two aggregations over narrow rows: counts per (log, metric name), where one extra name per
-    record carries its run markers, then one row per log; the main levels are zero-filled by
-    map expressions, so no second pass over the records and no join is needed.
+    One row per log and counted name; the name ``_run`` counts all records. Times and the status come
+    with the line that they are from, so the parts of any records can be put together in any order.
     """
     msg = F.col("msg")
     marker = _marker(msg)
-    at = F.col("line_no")
     names = F.array(
         F.lit("_run"),
         F.concat(F.lit("level."), F.col("level")),
         F.when(msg.rlike(_RESPONSE), F.concat(F.lit("response."), F.regexp_extract(msg, _RESPONSE, 1))),
         F.when(F.col("level") == "ERROR", F.concat(F.lit("error."), error_type(F.col("content")))),
     )
-    per_name = records.select(
+
+    def latest(value: str, condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("line_no", F.col(value).alias("value"))))
+
+    return records.select(
         "log_id", "line_no", "time", marker.alias("marker"),
         F.coalesce(msg.startswith("Scraped from"), F.lit(False)).alias("scraped"),
         F.explode(F.filter(names, lambda n: n.isNotNull())).alias("name"),
     ).groupBy("log_id", "name").agg(
         F.count(F.lit(1)).alias("count"),
-        F.max_by("marker", F.when(F.col("marker").isNotNull(), at)).alias("status"),
-        F.max_by("time", F.when(F.col("marker") == "run", at)).alias("start_time"),
-        F.max_by("time", F.when(F.col("marker") == "finish", at)).alias("finish_time"),
-        F.max_by("time", at).alias("last_time"),
         F.count_if("scraped").alias("items"),
+        latest("marker", F.col("marker").isNotNull()).alias("status"),
+        latest("time", F.col("marker") == "run").alias("start"),
+        latest("time", F.col("marker") == "finish").alias("finish"),
+        latest("time", F.lit(True)).alias("last"),
+    )
+
+
+def add_parts(parts: DataFrame, more: DataFrame) -> DataFrame:
+    """The parts of two sets of records together."""
+    sums, latest = ("count", "items"), ("status", "start", "finish", "last")
+    return parts.unionByName(more).groupBy("log_id", "name").agg(
+        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in latest]
     )
-    run = F.struct("status", "start_time", "finish_time", "last_time", "items")
-    per_log = per_name.groupBy("log_id").agg(
+
+
+def report_of_parts(parts: DataFrame) -> DataFrame:
+    """One row per log: status and times, items, and the level, response and error count maps."""
+    run = F.struct("status", "start", "finish", "last", "items")
+    per_log = parts.groupBy("log_id").agg(
         F.max(F.when(F.col("name") == "_run", run)).alias("run"),
         F.collect_list(F.struct("name", "count")).alias("_m"),
     )
@@ -258,36 +265,22 @@ def log_report(records: DataFrame) -> DataFrame:
     missing = F.map_filter(zeros, lambda k, v: ~F.array_contains(F.map_keys(levels), k))
     return per_log.select(
         "log_id",
-        F.coalesce(F.col("run.status"), F.lit("ready")).alias("status"),
-        "run.start_time", "run.finish_time", "run.last_time", "run.items",
+        F.coalesce(F.col("run.status.value"), F.lit("ready")).alias("status"),
+        F.col("run.start.value").alias("start_time"), F.col("run.finish.value").alias("finish_time"),
+        F.col("run.last.value").alias("last_time"), "run.items",
         F.map_concat(levels, missing).alias("level_counts"),
         _as_map(F.col("_m"), "response.").alias("response_counts"),
         _as_map(F.col("_m"), "error.").alias("error_counts"),
     )
 
 
-def add_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The report of two runs of records, from the report of each; ``later`` has the later lines."""
-    columns = ["status", "start_time", "finish_time", "last_time", "items", "level_counts", "response_counts", "error_counts"]
-    both = earlier.select("log_id", F.struct(*columns).alias("a")).join(
-        later.select("log_id", F.struct(*columns).alias("b")), "log_id", "full_outer"
-    )
-    zero, none = F.lit(0).cast("bigint"), F.create_map().cast("map<string,bigint>")
-
-    def added(x: Column, y: Column) -> Column:
-        return F.coalesce(x, zero) + F.coalesce(y, zero)
-
-    def added_maps(name: str) -> Column:
-        maps = (F.coalesce(f"{side}.{name}", none) for side in "ab")
-        return F.map_zip_with(*maps, lambda k, x, y: added(x, y)).alias(name)
+def log_report(records: DataFrame) -> DataFrame:
+    """One row per log: status and times, items, and the level, response and error count maps.
 
-    return both.select(
-        "log_id",
-        F.when(F.col("b.status") != "ready", F.col("b.status")).otherwise(F.coalesce("a.status", F.lit("ready"))).alias("status"),
-        *[F.coalesce(f"b.{name}", f"a.{name}").alias(name) for name in columns[1:4]],
-        added(F.col("a.items"), F.col("b.items")).alias("items"),
-        *map(added_maps, columns[5:]),
-    )
+    Two aggregations over narrow rows: the parts per (log, counted name), then one row per log; the
+    main levels are zero-filled by map expressions, so the records are read once and not joined.
+    """
+    return report_of_parts(report_parts(records))
 
 
 def log_summary(records: DataFrame) -> DataFrame:

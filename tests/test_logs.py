@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import spark_rows
 from mediaflow.operators import logs
+from mediaflow.plans import streams
+from mediaflow.sources.tables import read_table
 from mediaflow.streaming import logs as log_stream
 
 # Made-up crawl logs: an orphan first line, a false header, a traceback, a CRITICAL record,
@@ -134,20 +139,78 @@ def _stats(spark, landing, scratch):
     return out
 
 
-def test_a_batch_continues_open_records_in_chunks(spark):
-    """Folding in two steps with chunks of three lines equals one fold; seen lines count once."""
-    df = lines_df(spark)
-    none = spark.createDataFrame([], log_stream._OPEN)
-    first = log_stream.fold_batch(df.where("line_no < 9"), none, chunk_lines=3)
-    done, still_open = log_stream._split_open(first)
-    rest = log_stream.fold_batch(df.where("line_no > 4"), still_open, chunk_lines=3)
-    got = done.unionByName(rest).select(log_stream.RECORD_COLUMNS).collect()
-    assert sorted(map(tuple, got)) == model_records()
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_lines_in_any_order_give_each_record_once(spark, scratch, seed):
+    """Lines dealt at random over batches, some of them twice, with chunks of three lines."""
+    r = random.Random(seed)
+    lines = [tuple(row) for row in lines_df(spark).select("log_id", "line_no", "line").collect()]
+    lines += r.sample(lines, 8)
+    r.shuffle(lines)
+    schema = "log_id string, line_no bigint, line string"
+    pieces, records = spark.createDataFrame([], log_stream._PIECES), []
+    for i in range(5):
+        batch = spark.createDataFrame(lines[i::5], schema)
+        done, pieces, joined = log_stream.fold_batch(batch, pieces, chunk_lines=3)
+        records += done.select(log_stream.RECORD_COLUMNS).collect()
+        pieces.write.parquet(os.path.join(scratch, str(i)))
+        pieces = spark.read.parquet(os.path.join(scratch, str(i)))
+        joined.unpersist()
+        partial = records + log_stream.open_records(pieces, chunk_lines=3).select(log_stream.RECORD_COLUMNS).collect()
+        assert len({row[:2] for row in partial}) == len(partial)
+    assert sorted(map(tuple, partial)) == model_records()
+    assert len(records) == len(partial) - 2  # only the last record of each log with a header is open
+
+
+def test_streams_over_many_shuffled_files_equal_the_batch_jobs(spark, data_root, scratch):
+    """More files than a batch takes, and every log spread over most of them; half arrive later."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, data_dir, "log_lines")
+    folder = os.path.join(scratch, "log_lines.parquet")
+    lines.repartition(100, F.xxhash64("log_id", "line_no")).write.parquet(os.path.join(scratch, "all"))
+    names = sorted(name for name in os.listdir(os.path.join(scratch, "all")) if name.endswith(".parquet"))
+    assert len(names) > streams.FILES_PER_BATCH
+    os.makedirs(folder)
+    for part in (names[::2], names[1::2]):
+        for name in part:
+            os.link(os.path.join(scratch, "all", name), os.path.join(folder, name))
+        records = streams.log_record_stream(spark, scratch, os.path.join(scratch, "records"))
+        stats = streams.log_stats_stream(spark, scratch, os.path.join(scratch, "stats"))
+    want = logs.log_records(lines)
+    assert spark_rows(records) == spark_rows(want)
+    assert spark_rows(stats) == spark_rows(logs.log_report(want))
+
+
+def test_what_is_kept_does_not_grow_with_the_batches(spark, scratch):
+    landing, kept = os.path.join(scratch, "landing"), {}
+    lines_df(spark).repartition(5, "line_no").write.parquet(landing)
+    for files in (3, 1):
+        out = os.path.join(scratch, f"out{files}")
+        log_stream.run_stats_stream(spark, landing, out, max_files=files)
+        batches = len([name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()])
+        slots = [len(folders) for _, folders, _ in os.walk(os.path.join(out, "open")) if "slot=0" in folders]
+        kept[batches] = slots
+    assert len(kept) == 2 and set(map(tuple, kept.values())) == {(2,)}
+
+
+def test_a_repeated_attempt_of_a_batch_adds_nothing(spark, scratch):
+    """The commit of the last batch is lost, as when a run stops just before it."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    lines_df(spark).repartition(4, "line_no").write.parquet(landing)
+    for _ in range(2):
+        log_stream.run_record_stream(spark, landing, out, max_files=1)
+        commits = os.path.join(out, "checkpoint", "commits")
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, name)):
+                os.remove(os.path.join(commits, name))
+    assert sorted(map(tuple, log_stream.stream_records(spark, out).collect())) == model_records()
 
 
 def test_streams_fold_without_python(spark):
     """No task is handed all lines of a log: a batch is folded by Spark's own operators."""
-    none = spark.createDataFrame([], log_stream._OPEN)
-    plan = log_stream.fold_batch(lines_df(spark), none)._jdf.queryExecution().toString()
+    none = spark.createDataFrame([], log_stream._PIECES)
+    records, _, joined = log_stream.fold_batch(lines_df(spark), none, logs.CHUNK_LINES)
+    plan = joined._jdf.queryExecution().toString() + records._jdf.queryExecution().toString()
+    joined.unpersist()
     assert "Python" not in plan and "Pandas" not in plan
-    assert "hashpartitioning(log_id" in plan and "_chunk" in plan
+    assert "hashpartitioning(log_id" in plan and "chunk" in plan
