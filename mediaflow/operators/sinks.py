@@ -9,9 +9,12 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from mediaflow.operators.common import dedup_first, only_new
 
@@ -56,36 +59,70 @@ def append_new(
     rows.write.mode("append").parquet(path)
 
 
+def key_ranges(df: DataFrame, key: str, parts: int, compared: str) -> list[str]:
+    """Conditions that split a table's keys into up to ``parts`` reads, cut where those of ``df`` are cut evenly.
+
+    Text starts at bounds that hold in any order a database may sort by: a row that is below no bound
+    so far is at or above the last one, so every key meets a condition. Whole numbers sort alike
+    everywhere, so only those between the least and greatest key of ``df`` are read. ``compared`` is the
+    key as the database compares it.
+    """
+    kind = df.schema[key].dataType
+    if not isinstance(kind, (StringType, IntegralType)):
+        return ["1 = 1"]
+    ranges = df.select(key).dropna().repartitionByRange(parts, key).groupBy(F.spark_partition_id().alias("part"))
+    found = sorted((row.least, row.most) for row in ranges.agg(F.min(key).alias("least"), F.max(key).alias("most")).collect())
+    if not found:
+        return ["1 = 0"]
+    if isinstance(kind, IntegralType):
+        return [f"{compared} BETWEEN {least} AND {most}" for least, most in found]
+    starts = [re.match(r"[A-Za-z0-9_-]*", least).group() for least, _ in found[1:]]  # nothing a literal has to escape
+    bounds = [f"'{start}'" for start in dict.fromkeys(starts) if start]
+    above = ["1 = 1", *[f"{compared} >= {bound}" for bound in bounds]]
+    below = [*[f"{compared} < {bound}" for bound in bounds], "1 = 1"]
+    return [f"{low} AND {high}" for low, high in zip(above, below, strict=True)]
+
+
 def write_jdbc(
     df: DataFrame, url: str, table: str, key: list[str] | str, properties: dict | None = None,
     batch_size: int = 1000, order_by: str | list[str] | None = None, max_connections: int = 8,
+    text_key: str | None = None,
 ) -> None:
     """The same insert-if-absent contract against a relational table.
 
-    Existing keys are read once with a projected query, removed by an anti join on the cluster,
-    and only new rows are inserted, in JDBC batches of ``batch_size`` over at most
-    ``max_connections`` connections, so a large write cannot flood the database.
+    Existing keys are read once with a projected query, in ranges of the first key column so that
+    several tasks share them, and removed by an anti join on the cluster. Only new rows are inserted,
+    in JDBC batches of ``batch_size``. Reads and writes use at most ``max_connections`` connections
+    each, so a large table cannot flood the database.
+
+    Some databases store text in columns that they cannot compare. ``text_key`` is the first key column
+    as an expression that yours can, such as ``CAST("id" AS VARCHAR(64))``; without it, one task reads
+    the keys if the first is text.
     """
     keys = [key] if isinstance(key, str) else list(key)
     props = dict(properties or {})
     spark = df.sparkSession
-    rows = dedup_first(df, keys, order_by) if order_by is not None else df.dropDuplicates(keys)
+    candidates = (dedup_first(df, keys, order_by) if order_by is not None else df.dropDuplicates(keys)).persist()
+    rows = candidates
     try:
         # Column pruning sends only the key columns' SELECT to the database, quoted by the
         # dialect, so no stored payload crosses the network.
-        stored = spark.read.jdbc(url, table, properties=props).select(*keys)
-        stored.schema
+        spark.read.jdbc(url, table, properties=props).schema
     except Exception as exc:  # a missing table means nothing is stored yet
         if "exist" not in str(exc).lower():
             raise
     else:
-        rows = only_new(rows, stored, keys)
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(keys[0])
+        text = isinstance(rows.schema[keys[0]].dataType, StringType)
+        ranges = ["1 = 1"] if text and text_key is None else key_ranges(rows, keys[0], max_connections, text_key or quoted)
+        rows = only_new(rows, spark.read.jdbc(url, table, predicates=ranges, properties=props).select(*keys), keys)
     (
         rows.write.mode("append")
         .option("batchsize", str(batch_size))
         .option("numPartitions", str(max_connections))
         .jdbc(url, table, properties=props)
     )
+    candidates.unpersist()
 
 
 # Writing and reading must agree on these, or values change on the way. Null is written as a code

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from compare import spark_rows
 from mediaflow.operators import sinks
 from mediaflow.plans import forum, video
@@ -38,6 +40,32 @@ def test_jdbc_insert_if_absent(spark, sf_small):
     assert once == spark_rows(forum.forum_ingest(spark, sf_small))
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_jdbc_reads_stored_keys_in_ranges(spark, kind):
+    """Keys at the ends of ranges, outside them and with characters that a literal would escape."""
+    url, props = f"jdbc:derby:memory:mediaflow_ranges_{kind};create=true", {"driver": forum.EMBEDDED_DRIVER}
+
+    def rows(numbers, note):
+        odd = [(text, note) for text in ("", "'", "a'b\\", "é", "Z", "z")] if kind == "string" else []
+        made = [(str(n) if kind == "string" else n, note) for n in numbers]
+        return spark.createDataFrame(made + odd, f"key {kind}, note string")
+
+    text_key = 'CAST("key" AS VARCHAR(64))' if kind == "string" else None
+    sinks.write_jdbc(rows(range(0, 100), "first"), url, "t", "key", props)
+    sinks.write_jdbc(rows(range(50, 150), "second"), url, "t", "key", props, max_connections=4, text_key=text_key)
+    stored = spark.read.jdbc(url, "t", properties=props).collect()
+    assert len({row.key for row in stored}) == len(stored) == (156 if kind == "string" else 150)
+    assert sum(row.note == "second" for row in stored) == 50
+    assert len(sinks.key_ranges(rows(range(50, 150), "x"), "key", 4, "key")) == 4
+
+
+def test_ranges_of_text_cover_every_key_in_any_order(spark):
+    names = [("b",), ("B",), ("a",), ("C",), ("c",), ("d1",), ("D2",), ("",), ("'",)]
+    ranges = sinks.key_ranges(spark.createDataFrame(names, "key string"), "key", 5, "lower(key)")
+    found = spark.createDataFrame(names, "key string").where(" OR ".join(f"({r})" for r in ranges))
+    assert found.count() == len(names)
+
+
 def test_feed_round_trip(spark, scratch):
     # A made-up post whose fields need quoting: commas, quotes, newlines and a null body.
     rows = [("p1", 'a, "quoted"\ntitle', [("c1", "x,\n\"y\"", dt.datetime(2020, 1, 1, 12)), ("c2", None, None)])]
