@@ -2,7 +2,8 @@
 
 Spark has no HTML parser (``xpath`` needs well-formed XML, which real pages are not), so this is
 the one place where Python runs per row. Each page is parsed once with the standard library's
-``html.parser`` and every rule for that page is answered from the same tree. Rules are data:
+``html.parser``. Selectors look only at an element and its ancestors, so all of them are matched
+as its start tag is read, and parsing stops once every rule has its answer. Rules are data:
 
     Field("h1.headline")                              text of the first match
     Field(("div.a", "div.b"))                         first selector that matches anything
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -51,27 +53,17 @@ _P_SCOPE = {"button", "table", "td", "th", "caption", "html", "object", "templat
 
 
 class _El:
-    __slots__ = ("tag", "attrs", "parent", "children", "classes")
+    __slots__ = ("tag", "attrs", "parent", "children", "classes", "place", "end", "awaited")
 
-    def __init__(self, tag: str, attrs: dict, parent: "_El | None"):
+    def __init__(self, tag: str, attrs: dict, parent: "_El | None", place: int):
         self.tag = tag
         self.attrs = attrs
         self.parent = parent
         self.children: list = []
         self.classes = set(attrs.get("class", "").split())
-
-    def iter(self):
-        """Descendant elements in document order (an explicit stack: pages full of unclosed
-        tags nest deeper than Python's recursion limit)."""
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if isinstance(child, _El):
-                    yield child
-                    stack.append(iter(child.children))
-                    break
-            else:
-                stack.pop()
+        self.place = place  # number in document order
+        self.end = sys.maxsize  # descendants have places below it
+        self.awaited = 0  # answers that are known once the element is closed
 
     def text(self) -> str:
         """Descendant text in document order, leaving out scripts, styles and templates."""
@@ -92,11 +84,21 @@ class _El:
         return [c for c in self.children if isinstance(c, str)]
 
 
+class _Answered(Exception):
+    """Every rule has its answer; the rest of the page need not be parsed."""
+
+
 class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    """Builds the tree of a page and notes in ``found`` the elements that each selector matches."""
+
+    def __init__(self, rules: "PageRules"):
         super().__init__(convert_charrefs=True)
-        self.root = _El("#document", {}, None)
+        self.root = _El("#document", {}, None, 0)
         self.stack = [self.root]
+        self.places = 1
+        self.rules = rules
+        self.found: dict[str, list[_El]] = {text: [] for text in rules.selectors}
+        self.open_answers = sum(rules.awaited.values())
 
     def _open(self, tag, attrs, push):
         if tag in _CLOSES_P:
@@ -106,10 +108,29 @@ class _TreeBuilder(HTMLParser):
         attr_map: dict[str, str] = {}
         for key, value in attrs:
             attr_map.setdefault(key, value if value is not None else "")
-        el = _El(tag, attr_map, self.stack[-1])
+        el = _El(tag, attr_map, self.stack[-1], self.places)
+        self.places += 1
         self.stack[-1].children.append(el)
-        if push and tag not in _VOID:
-            self.stack.append(el)
+        for selector in self.rules.candidates(el):
+            if selector.matches(el):
+                matches = self.found[selector.text]
+                matches.append(el)
+                el.awaited += len(matches) <= self.rules.awaited.get(selector.text, 0)
+        self.stack.append(el)
+        if not push or tag in _VOID:
+            self._close(len(self.stack) - 1)
+
+    def _close(self, depth):
+        """Close the open elements from ``depth`` on."""
+        answers = 0
+        for el in self.stack[depth:]:
+            el.end = self.places
+            answers += el.awaited
+        del self.stack[depth:]
+        if answers:
+            self.open_answers -= answers
+            if not self.open_answers:
+                raise _Answered
 
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, push=True)
@@ -120,7 +141,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self._close(i)
                 return
 
     def handle_data(self, data):
@@ -133,7 +154,7 @@ class _TreeBuilder(HTMLParser):
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
-                del self.stack[i:]
+                self._close(i)
                 return
             if t in boundary:
                 return
@@ -144,23 +165,21 @@ class _TreeBuilder(HTMLParser):
 _ODD_DECLARATION = re.compile(r"<!(?!--|\[CDATA\[|doctype)", re.IGNORECASE)
 
 
-def parse_html(html: str) -> _El:
-    """Parse a page into a tree; unclosed and stray tags are tolerated, and a page the parser
-    rejects never fails the job: it is parsed again with odd declarations escaped, and at
-    worst the tree built so far is used."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-        return builder.root
-    except Exception:
-        builder = _TreeBuilder()
-    try:
-        builder.feed(_ODD_DECLARATION.sub("&lt;!", html))
-        builder.close()
-    except Exception:
-        pass
-    return builder.root
+def parse_html(html: str, rules: "PageRules") -> _TreeBuilder:
+    """Parse a page as far as its rules need; unclosed and stray tags are tolerated, and a page
+    the parser rejects never fails the job: it is parsed again with odd declarations escaped, and
+    at worst the tree built so far is used."""
+    for escape in (False, True):
+        builder = _TreeBuilder(rules)
+        try:
+            builder.feed(_ODD_DECLARATION.sub("&lt;!", html) if escape else html)
+            builder.close()
+            return builder
+        except _Answered:
+            return builder
+        except Exception:
+            continue
+    return builder
 
 
 # --- Selectors ------------------------------------------------------------------------------
@@ -243,9 +262,15 @@ class Selector:
             parent = parent.parent
         return False
 
-    def select(self, scope: _El) -> list[_El]:
-        last = len(self.parts) - 1
-        return [el for el in scope.iter() if self._match_at(el, last)]
+    def matches(self, el: _El) -> bool:
+        return self._match_at(el, len(self.parts) - 1)
+
+    def index_key(self) -> str:
+        """Something every matching element has: an id, a class or a tag (``*`` if none)."""
+        last = self.parts[-1][1]
+        if last.ident is not None:
+            return "#" + last.ident
+        return "." + last.classes[0] if last.classes else last.tag or "*"
 
 
 # --- Field rules ----------------------------------------------------------------------------
@@ -283,34 +308,6 @@ def _value(el: _El, rule: Field) -> str | None:
     return text.strip() if rule.strip else text
 
 
-def _read(scope: _El, rule: Field, compiled: dict) -> str | None:
-    for sel_text in rule.selectors():
-        found = [scope] if sel_text == SCOPE else compiled[sel_text].select(scope)
-        if not found:
-            continue
-        if rule.which == "all":
-            values = [v for v in (_value(el, rule) for el in found) if v is not None]
-            if rule.trailing:
-                return "".join(v + rule.sep for v in values)
-            return rule.sep.join(values)
-        if rule.which == "first":
-            return _value(found[0], rule)
-        if rule.which == "last":
-            return _value(found[-1], rule)
-        idx = int(rule.which)
-        return _value(found[idx], rule) if idx < len(found) else None
-    return "" if rule.which == "all" else None
-
-
-def _compile(rules) -> dict:
-    compiled = {}
-    for rule in rules:
-        for sel_text in rule.selectors():
-            if sel_text != SCOPE:
-                compiled.setdefault(sel_text, Selector(sel_text))
-    return compiled
-
-
 @dataclass(frozen=True)
 class Records:
     """Repeated elements: one struct of ``fields`` per element matching ``select``."""
@@ -332,12 +329,65 @@ def _spec_schema(layouts: dict) -> T.StructType:
     return T.StructType([T.StructField(n, dt) for n, dt in out.items()])
 
 
-def _all_fields(layouts: dict) -> list:
-    rules = []
-    for spec in layouts.values():
+class PageRules:
+    """The rules of one page layout, compiled: selectors under a key that finds their candidates,
+    and how many matches of each answer all rules (none if some rule needs the whole page)."""
+
+    def __init__(self, spec: dict):
+        self.spec = spec
+        self.selectors: dict[str, Selector] = {}
+        self.awaited: dict[str, int] = {}
+        whole_page = False
         for rule in spec.values():
-            rules.extend(rule.fields.values() if isinstance(rule, Records) else [rule])
-    return rules
+            repeated = isinstance(rule, Records)
+            texts = [rule.select] if repeated else []
+            for field in rule.fields.values() if repeated else [rule]:
+                texts.extend(t for t in field.selectors() if t != SCOPE)
+            self.selectors.update((t, Selector(t)) for t in texts)
+            if repeated or rule.which in ("all", "last") or SCOPE in rule.selectors():
+                whole_page = True
+            else:
+                count = 1 if rule.which == "first" else int(rule.which) + 1
+                self.awaited[texts[0]] = max(count, self.awaited.get(texts[0], 0))
+        if whole_page:
+            self.awaited = {}
+        self.index: dict[str, list[Selector]] = {}
+        for selector in self.selectors.values():
+            self.index.setdefault(selector.index_key(), []).append(selector)
+
+    def candidates(self, el: _El) -> list[Selector]:
+        """The selectors that may match an element."""
+        found = self.index.get("*", []) + self.index.get(el.tag, [])
+        for name in el.classes:
+            found += self.index.get("." + name, [])
+        if "id" in el.attrs:
+            found += self.index.get("#" + el.attrs["id"], [])
+        return found
+
+    def read(self, html: str) -> dict:
+        """The value of every rule on one page."""
+        page = parse_html(html, self)
+
+        def within(text: str, scope: _El) -> list[_El]:
+            if text == SCOPE:
+                return [scope]
+            matches = page.found[text]
+            first = bisect_right(matches, scope.place, key=lambda el: el.place)
+            return matches[first : bisect_left(matches, scope.end, key=lambda el: el.place)]
+
+        def value(rule: Field, scope: _El) -> str | None:
+            found = next(filter(None, (within(text, scope) for text in rule.selectors())), [])
+            if rule.which == "all":
+                values = [v for v in (_value(el, rule) for el in found) if v is not None]
+                return "".join(v + rule.sep for v in values) if rule.trailing else rule.sep.join(values)
+            place = {"first": 0, "last": len(found) - 1}.get(rule.which, rule.which)
+            return _value(found[place], rule) if found and place < len(found) else None
+
+        return {
+            name: [{n: value(r, el) for n, r in rule.fields.items()} for el in page.found[rule.select]]
+            if isinstance(rule, Records) else value(rule, page.root)
+            for name, rule in self.spec.items()
+        }
 
 
 def html_extract(html: Column | str, spec: dict, layout: Column | str | None = None) -> Column:
@@ -351,28 +401,12 @@ def html_extract(html: Column | str, spec: dict, layout: Column | str | None = N
     layouts = spec if layout is not None else {None: spec}
     schema = _spec_schema(layouts)
     names = schema.names
-    compiled = _compile(_all_fields(layouts))
-    row_selectors = {
-        r.select: Selector(r.select)
-        for s in layouts.values()
-        for r in s.values()
-        if isinstance(r, Records)
-    }
+    compiled = {key: PageRules(rules) for key, rules in layouts.items()}
 
     def one(page, key):
-        rules = layouts.get(key)
         row = dict.fromkeys(names)
-        if page is None or rules is None:
-            return row
-        root = parse_html(page)
-        for name, rule in rules.items():
-            if isinstance(rule, Records):
-                row[name] = [
-                    {n: _read(el, r, compiled) for n, r in rule.fields.items()}
-                    for el in row_selectors[rule.select].select(root)
-                ]
-            else:
-                row[name] = _read(root, rule, compiled)
+        if page is not None and key in compiled:
+            row.update(compiled[key].read(page))
         return row
 
     if layout is None:

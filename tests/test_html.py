@@ -5,12 +5,21 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mediaflow.functions.html import SCOPE, Field, Records, html_extract, parse_html, Selector
+from mediaflow.functions.html import SCOPE, Field, PageRules, Records, Selector, html_extract, parse_html
 
 
 def first_text(html, selector):
-    found = Selector(selector).select(parse_html(html))
-    return found[0].text() if found else None
+    return PageRules({"x": Field(selector)}).read(html)["x"]
+
+
+def elements(root):
+    """All elements of a tree in document order."""
+    found, stack = [], [root]
+    while stack:
+        el = stack.pop()
+        found.append(el)
+        stack.extend(c for c in reversed(el.children) if not isinstance(c, str))
+    return found[1:]
 
 
 def test_entities_unclosed_tags_and_scripts():
@@ -24,10 +33,11 @@ def test_entities_unclosed_tags_and_scripts():
 
 def test_child_and_attribute_selectors():
     page = "<p data-testid='plot'><span>direct</span><i><span>nested</span></i></p>"
-    found = Selector("p[data-testid=plot] > span").select(parse_html(page))
-    assert [e.text() for e in found] == ["direct"]
-    found = Selector('p[data-testid="plot"] span').select(parse_html(page))
-    assert [e.text() for e in found] == ["direct", "nested"]
+    rules = {"child": Records("p[data-testid=plot] > span", {"text": Field(SCOPE)}),
+             "any": Records('p[data-testid="plot"] span', {"text": Field(SCOPE)})}
+    found = PageRules(rules).read(page)
+    assert [e["text"] for e in found["child"]] == ["direct"]
+    assert [e["text"] for e in found["any"]] == ["direct", "nested"]
 
 
 def test_rules_through_spark(spark):
@@ -65,11 +75,44 @@ def test_deeply_nested_unclosed_tags():
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="<>!/[]-'\"=abdivp&#;x?CDAT \n", max_size=80))
 def test_parser_never_fails(page):
-    root = parse_html(page)
-    Selector("div p").select(root)
-    for el in root.iter():
+    parsed = parse_html(page, PageRules({"x": Field("div p", which="all")}))
+    for el in elements(parsed.root):
         el.text()
 
 
+SELECTORS = ["div", "p.k", "div p", "div > p", "#i", "b[t]", ".k b", "div.k.m", "*"]
+TAGS = ["<div>", "<div class='k m'>", "</div>", "<p class=k>", "<p>", "</p>", "<b t=1>", "</b>", "<i id=i>", "</i>", "<br>", "a", "c &amp; "]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(TAGS), max_size=25).map("".join), st.lists(st.sampled_from(SELECTORS), min_size=2, max_size=4))
+def test_rules_equal_a_search_of_the_whole_tree(page, selectors):
+    """Rules that may stop the parse early, and repeated elements, against a plain search."""
+    tree = elements(parse_html(page, PageRules({"rest": Field("none", which="all")})).root)
+
+    def search(selector, inside=None):
+        return [el.text() for el in tree if Selector(selector).matches(el)
+                and (inside is None or any(el is d for d in elements(inside)))]
+
+    a, b = selectors[:2]
+    first = {s: Field(s) for s in selectors} | {"second": Field(a, which=1), "either": Field((a, b))}
+    got = PageRules(first).read(page)
+    for selector in selectors:
+        assert got[selector] == next(iter(search(selector)), None)
+    assert got["second"] == next(iter(search(a)[1:]), None)
+    assert got["either"] == next(iter(search(a) or search(b)), None)
+    records = PageRules({"r": Records(a, {"last": Field(b, which="last")})}).read(page)["r"]
+    scopes = [el for el in tree if Selector(a).matches(el)]
+    assert [r["last"] for r in records] == [next(iter(search(b, el)[::-1]), None) for el in scopes]
+
+
+def test_parsing_stops_when_every_rule_is_answered():
+    page = "<h1>t</h1><article>a</article><p>rest</p>" + "<p>more</p>" * 100
+    answered = parse_html(page, PageRules({"title": Field("h1"), "body": Field("article")}))
+    assert [el.tag for el in elements(answered.root)] == ["h1", "article"]
+    missing = parse_html(page, PageRules({"title": Field("h1"), "body": Field("section")}))
+    assert len(elements(missing.root)) == 103
+
+
 def test_rejected_declaration_is_kept_as_text():
     assert first_text("<h1>a <![weird b</h1><p>x</p>", "h1") == "a <![weird b"
