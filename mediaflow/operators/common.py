@@ -10,7 +10,7 @@ carried row holds text, so Spark runs it as a sort-based aggregate, which spills
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -72,3 +72,31 @@ def distinct_by(df: DataFrame, key: list[str] | str) -> DataFrame:
     if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
         return df.dropDuplicates(keys)
     return df.distinct()
+
+
+def in_order(df: DataFrame, key: str, order_by: list[str], values: list[str]) -> DataFrame:
+    """Add each row's ``place`` (from 1) in its key's order, how many ``rows`` the key has, and the
+    ``values`` of the ``previous`` and ``next`` row as structs (null at the ends).
+
+    ``order_by`` must be unique within a key. Rows are cut into ranges of (key, order), so one key
+    may hold any share of them: windows see one range each, and one row per range joins them up.
+    """
+    # The checkpoint fixes the sampled range limits, which a recomputed task might draw anew.
+    ranged = df.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    value, order = F.struct(*values), F.struct(*order_by)
+    across = Window.partitionBy(key).orderBy("_range")
+    ranges = ranged.groupBy(key, "_range").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last")
+    ).select(
+        key, "_range", (F.sum("_n").over(across) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("rows"),
+        F.lag("_last").over(across).alias("_previous"), F.lead("_first").over(across).alias("_next"),
+    )
+    inner = Window.partitionBy(key, "_range").orderBy(*order_by)
+    placed = ranged.withColumns({
+        "place": F.row_number().over(inner), "previous": F.lag(value).over(inner), "next": F.lead(value).over(inner),
+    })
+    return placed.join(ranges, [key, "_range"]).select(
+        *df.columns, (F.col("place") + F.col("_before")).alias("place"), "rows",
+        F.coalesce("previous", "_previous").alias("previous"), F.coalesce("next", "_next").alias("next"),
+    )

@@ -206,8 +206,8 @@ def news_hits(responses: DataFrame) -> DataFrame:
     return news_hits_json(responses).unionByName(news_hits_html(responses))
 
 
-def filter_urls(hits: DataFrame, rules: dict | None = None) -> DataFrame:
-    """Apply each outlet's required and rejected URL substrings (case-sensitive)."""
+def url_allowed(rules: dict | None = None) -> Column:
+    """The hit's URL has one of its outlet's required substrings and no rejected one."""
     rules = URL_RULES if rules is None else rules
     keep = F.lit(True)
     for source, rule in rules.items():
@@ -220,11 +220,16 @@ def filter_urls(hits: DataFrame, rules: dict | None = None) -> DataFrame:
         for s in rule.get("reject", []):
             cond = cond & ~F.col("url").contains(s)
         keep = F.when(F.col("source") == source, cond).otherwise(keep)
-    return hits.where(F.col("url").isNotNull() & keep)
+    return F.col("url").isNotNull() & keep
 
 
-def filter_valid_hits(hits: DataFrame) -> DataFrame:
-    """Keep hits the API marked usable: per outlet, status OK, type article, a date and a URL."""
+def filter_urls(hits: DataFrame, rules: dict | None = None) -> DataFrame:
+    """Apply each outlet's required and rejected URL substrings (case-sensitive)."""
+    return hits.where(url_allowed(rules))
+
+
+def hit_valid() -> Column:
+    """The API marked the hit usable: per outlet, status OK, type article, a date and a URL."""
     src = F.col("source")
     cond = (
         F.when(src == "us_record", (F.col("api_status") == "OK") & F.col("date").isNotNull())
@@ -232,7 +237,12 @@ def filter_valid_hits(hits: DataFrame) -> DataFrame:
         .when(src.isin("sg_strait", "jp_morning", "jp_sun"), F.col("date").isNotNull())
         .otherwise(F.lit(True))
     )
-    return hits.where(F.col("url").isNotNull() & F.coalesce(cond, F.lit(False)))
+    return F.col("url").isNotNull() & F.coalesce(cond, F.lit(False))
+
+
+def filter_valid_hits(hits: DataFrame) -> DataFrame:
+    """Keep hits the API marked usable (``hit_valid``)."""
+    return hits.where(hit_valid())
 
 
 def filter_date_range(
