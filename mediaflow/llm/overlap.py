@@ -1,7 +1,8 @@
 """Benchmark decontamination by spaced-seed hashing.
 
-A seed is a hash of chosen words of a short window; the words between them may differ. The two
-``SEEDS`` together hit any passage in which at most 3 of every 15 words were replaced. Seeds of
+A seed is a hash of chosen words of a short window; the words between them may differ. The first
+two ``SEEDS`` together hit every stretch of 12 or more words of which four in five are equal; the
+others hit the shorter stretches that count for items of less than ``SHORT_ITEM`` words. Seeds of
 documents and benchmark items are joined, and each hit is verified by comparing the two texts
 word by word along that alignment.
 
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from mediaflow.llm.batches import map_batches
 from mediaflow.sources.tables import table_path
 
-SEEDS = ("11111", "111011")  # 1: the word counts, 0: it is ignored
+SEEDS = ("11111", "111011", "1111", "10111", "11011", "11101")  # 1: the word counts, 0: it is ignored
+LONG_SEEDS = 2  # so many of them serve items of any length
+SHORT_ITEM, LEAST_ITEM = 14, 5  # words; items below the first take all seeds, below the second none
 SHARED_WORDS = 13  # a match of so many words counts even where the item is longer
 SIMILARITY = 0.8
 MAX_BITS = 26  # the bitmap has at most 2 ** MAX_BITS bits, 8 MB
@@ -83,6 +86,11 @@ def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
     return _mix(total)
 
 
+def seeds_for(size: int) -> range:
+    """Which of ``SEEDS`` find an item of ``size`` words."""
+    return range(0 if size < LEAST_ITEM else len(SEEDS) if size < SHORT_ITEM else LONG_SEEDS)
+
+
 def probes(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
     """Three places of each hash in a bitmap of ``2 ** bits`` bits."""
     return [((hashes >> np.uint64(shift)) & np.uint64((1 << bits) - 1)).astype(np.int64) for shift in (0, 19, 38)]
@@ -97,7 +105,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
         def hashed(ids, texts):
             words = [hasher.hashes(text) for text in texts]
             seeds = [
-                [{"seed": int(h), "place": p} for s in range(len(SEEDS)) for p, h in enumerate(seed_hashes(w, s).view(np.int64))]
+                [{"seed": int(h), "place": p} for s in seeds_for(w.size) for p, h in enumerate(seed_hashes(w, s).view(np.int64))]
                 for w in words
             ]
             return ids, [w.view(np.int64) for w in words], seeds
@@ -128,15 +136,18 @@ def seed_bitmap(seeds: DataFrame) -> np.ndarray:
     return np.packbits(bitmap, bitorder="little")
 
 
-def _spots(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
-    """Places of documents whose seeds are in the bitmap, with the words up to ``reach`` around."""
+def _spots(docs: DataFrame, bitmap: np.ndarray, reach: int, used: range) -> DataFrame:
+    """Places of documents whose seeds are in the bitmap, with the words up to ``reach`` around.
+
+    ``used`` names the seeds that any benchmark item has.
+    """
     bits = (bitmap.size * 8).bit_length() - 1
 
     def start():
         hasher = WordHasher()
 
         def hits(words: np.ndarray) -> Iterator[tuple[int, int]]:
-            for seed in range(len(SEEDS)):
+            for seed in used:
                 hashes = seed_hashes(words, seed)
                 places = np.arange(hashes.size)
                 for probe in range(3):  # each probe looks only at what the one before let through
@@ -190,8 +201,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     benchmark = item_seeds(items).checkpoint()
     seeds = benchmark.select("item_id", F.inline("seeds"))
-    reach = benchmark.agg(F.max(F.size("words"))).first()[0] or 1
-    spots = _spots(docs, seed_bitmap(seeds.select("seed")), reach).withColumn(
+    size = F.size("words")
+    reach, shortest = benchmark.where(size >= LEAST_ITEM).agg(F.max(size), F.min(size)).first()
+    spots = _spots(docs, seed_bitmap(seeds.select("seed")), reach or 1, seeds_for(shortest or 0)).withColumn(
         "spot", F.xxhash64("doc_id", "first", "near")
     ).checkpoint()
     aligned = (

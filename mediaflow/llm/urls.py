@@ -8,7 +8,7 @@ key on a stack, nested as their intervals are, and looks only at those.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -22,7 +22,7 @@ from mediaflow.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 AFTER_ALL = "\U0010ffff"
-SAMPLE = 4096  # page keys looked at to balance the ranges; results do not depend on them
+SAMPLE = 4096  # about so many page keys are looked at to balance the ranges; results do not depend on them
 
 
 class UrlRule(NamedTuple):
@@ -69,8 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     wanted = 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     judged = pages.select(F.col("page_id").cast("long"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("key", host_key(F.col("host")))
-    drawn = judged.select("key", F.xxhash64("page_id", "path").alias("by")).orderBy("by", "key").limit(SAMPLE).collect()
-    keys = sorted(row.key for row in drawn)
+    # Keys are drawn by hash, so what reaches the driver does not grow with pages or partitions.
+    below = min(SAMPLE * 2**64 // max(pages.count(), 1), 2**64 - 1) - 2**63
+    keys = sorted(row.key for row in judged.where(F.xxhash64("page_id", "path") <= below).select("key").collect())
     cuts = [keys[i * len(keys) // wanted] for i in range(1, wanted)] if keys else []
 
     def place_pages():
@@ -123,7 +124,8 @@ class Sweep:
     def __init__(self, otherwise: str):
         self.otherwise = otherwise
         self.at: int | None = None
-        self.open: list[tuple[str, str, dict[str, str]]] = []  # key, host, verdict by path
+        # Key, host, verdict by path, and the lengths of the paths, negative and so longest first.
+        self.open: list[tuple[str, str, dict[str, str], list[int]]] = []
 
     def step(self, at, key, is_page, page_id, host, path, verdict) -> tuple | None:
         """Take in a rule (None), or judge a page."""
@@ -135,17 +137,19 @@ class Sweep:
             rule, verdict = max(self._fitting(path), key=lambda f: len(f[0]), default=(None, self.otherwise))
             return page_id, host, path, rule, verdict
         if not self.open or self.open[-1][0] != key:
-            self.open.append((key, host, {}))
-        paths = self.open[-1][2]
+            self.open.append((key, host, {}, []))
+        *_, paths, sizes = self.open[-1]
+        if -len(path) not in sizes:
+            insort(sizes, -len(path))
         paths[path] = max(verdict, paths.get(path, ""))  # block sorts after allow
         return None
 
     def _fitting(self, path: str) -> Iterable[tuple[str, str]]:
         """The longest fitting rule of each open host, the most specific host first."""
-        for _, host, paths in reversed(self.open):
-            for size in sorted({len(p) for p in paths}, reverse=True):
-                if size <= len(path) and path[:size] in paths:
-                    yield host + path[:size], paths[path[:size]]
+        for _, host, paths, sizes in reversed(self.open):
+            for size in sizes[bisect_left(sizes, -len(path)) :]:
+                if path[:-size] in paths:
+                    yield host + path[:-size], paths[path[:-size]]
                     break
 
 
