@@ -6,7 +6,7 @@ shuffle, so a keyword, channel or conversation that holds a large share of all r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaflow.functions import dates, urls
@@ -133,9 +133,10 @@ def readership(comments: DataFrame, series: DataFrame) -> DataFrame:
         F.max(F.col("episode_no").try_cast("int")).alias("last_episode"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
     )
-    totals = groups.groupBy("webtoon_id").agg(F.sum("comments").alias("_all"))
-    return groups.join(totals, "webtoon_id").join(series.select("webtoon_id", "title", "subscriber"), "webtoon_id", "left").select(
-        "webtoon_id", "country", "title", "subscriber", "comments", (F.col("comments") / F.col("_all")).alias("share"),
+    share = F.col("comments") / F.sum("comments").over(Window.partitionBy("webtoon_id"))
+    titles = series.select("webtoon_id", "title", "subscriber")
+    return groups.withColumn("share", share).join(titles, "webtoon_id", "left").select(
+        "webtoon_id", "country", "title", "subscriber", "comments", "share",
         "episodes", "last_episode", "first_date", "last_date",
     )
 
@@ -166,8 +167,10 @@ def keyword_trend(items: DataFrame) -> DataFrame:
     """Per month, keyword and medium of ``items(medium, item, keyword, date)``: how many items, and
     their share of the medium's items of that month. Undated items drop."""
     dated = items.select("medium", "item", "keyword", F.trunc("date", "month").alias("month")).dropna(subset=["month"])
-    counts = dated.groupBy("month", "keyword", "medium").agg(F.countDistinct("item").alias("items"))
-    totals = dated.groupBy("month", "medium").agg(F.countDistinct("item").alias("_all"))
-    return counts.join(totals, ["month", "medium"]).select(
-        "month", "keyword", "medium", "items", (F.col("items") / F.col("_all")).alias("share")
-    )
+    by_item = dated.groupBy("month", "medium", "item").agg(F.collect_set("keyword").alias("keywords"))
+    # Each item also counts once under a null keyword, which gives the month's total in the same pass.
+    counts = by_item.select("month", "medium", F.explode(F.array_append("keywords", F.lit(None))).alias("keyword")).groupBy(
+        "month", "keyword", "medium"
+    ).agg(F.count(F.lit(1)).alias("items"))
+    total = F.max(F.when(F.col("keyword").isNull(), F.col("items"))).over(Window.partitionBy("month", "medium"))
+    return counts.withColumn("share", F.col("items") / total).where(F.col("keyword").isNotNull())

@@ -99,6 +99,15 @@ def test_keyword_items_equal_a_plain_search(spark):
     assert sorted(map(tuple, found)) == sorted(wanted)
 
 
+def test_keyword_trend_shares(spark):
+    may, june = dt.date(2020, 5, 1), dt.date(2020, 6, 1)
+    items = [("news", "1", "a", dt.date(2020, 5, 3)), ("news", "1", "b", dt.date(2020, 5, 3)), ("news", "1", "a", dt.date(2020, 5, 3)),
+             ("news", "2", "a", dt.date(2020, 5, 31)), ("news", "3", "b", june), ("forum", "1", "b", may), ("forum", "2", "b", None)]
+    out = reports.keyword_trend(spark.createDataFrame(items, "medium string, item string, keyword string, date date")).collect()
+    assert {tuple(r) for r in out} == {(may, "a", "news", 2, 1.0), (may, "b", "news", 1, 0.5), (june, "b", "news", 1, 1.0),
+                                       (may, "b", "forum", 1, 1.0)}
+
+
 def test_keyword_trend_counts(spark, sf_small):
     trend = jobs.keyword_media_trend(spark, sf_small)
     assert {r.medium for r in trend.select("medium").distinct().collect()} == {"news", "forum", "microblog"}
