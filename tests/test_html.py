@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gc
+
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mediaflow.functions import html
 from mediaflow.functions.html import SCOPE, Field, PageRules, Records, Selector, html_extract, parse_html
 
 
@@ -116,3 +120,32 @@ def test_parsing_stops_when_every_rule_is_answered():
 
 def test_rejected_declaration_is_kept_as_text():
     assert first_text("<h1>a <![weird b</h1><p>x</p>", "h1") == "a <![weird b"
+
+
+def test_read_pages_are_freed_at_once():
+    """A worker's memory must not grow with the pages it has read since the last garbage collection."""
+    rules = PageRules({"title": Field("h1"), "body": Field("article p")})
+    pages = ["<h1>t</h1><article><p>one<p>two</article><p>rest", "<div><h1>unclosed<article><b>x", "<h2>none</h2>"]
+    gc.collect()
+    gc.disable()
+    try:
+        before = len(gc.get_objects())
+        for page in pages * 50:
+            rules.read(page)
+        assert len(gc.get_objects()) - before < 50
+    finally:
+        gc.enable()
+
+
+def test_batches_are_read_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(html, "PIECE", 100)
+    pages = [(i, None if i % 7 == 0 else f"<h1>{i}</h1>" + "é" * (i % 90), "ab"[i % 2]) for i in range(300)]
+    df = spark.createDataFrame(pages, "id int, html string, kind string").coalesce(1)
+    by_kind = html_extract("html", {"a": {"x": Field("h1")}}, layout="kind")
+    rows = df.select("id", html_extract("html", {"x": Field("h1")})["x"].alias("x"), by_kind["x"].alias("y")).collect()
+    want = [None if i % 7 == 0 else str(i) for i in range(300)]
+    assert [(r.id, r.x, r.y) for r in rows] == [(i, x, None if i % 2 else x) for i, x in enumerate(want)]
+    assert df.where("id < 0").select(html_extract("html", {"x": Field("h1")})).count() == 0
+    sizes = [len("é" * 30) * 2] * 10
+    pieces = html._pieces(pa.array(["é" * 30] * 10))
+    assert [sum(sizes[piece]) <= 160 for piece in pieces] == [True] * len(pieces) and len(pieces) > 4
