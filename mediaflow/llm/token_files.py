@@ -30,6 +30,7 @@ MAGIC = b"IDPLANE1"
 BLOCK = 1 << 16  # ids in a block
 WIDTH = 4  # bytes of an id, and planes of a block
 END_ID = 2
+RUN = 100  # words encoded as one text
 
 
 class TokenFile(NamedTuple):
@@ -133,14 +134,16 @@ class LibraryEncoder:
         self.words = WordCache(self._encode)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        """Words that start with a space are encoded as one text and its ids cut at their ends."""
+        """Words that start with a space are encoded in runs, as short texts, and the ids cut at their ends."""
         inner = [word for word in words if word[:1] == " " and not word[1:2].isspace() and len(word) > 1]
-        ids = np.array(self.tokenizer.encode("".join(inner), add_special_tokens=False).ids, "<u4")
+        runs = ["".join(inner[at : at + RUN]) for at in range(0, len(inner), RUN)]
+        encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)  # fast: without offsets
+        ids = np.array([number for run in encoded for number in run.ids], "<u4")
         ends = np.cumsum([len(word.encode("utf-8", "surrogatepass")) for word in inner])
         cuts = [0, *np.searchsorted(np.cumsum(self.length[ids]), ends, "right").tolist()]
         found = {word: ids[a:b].tobytes() for word, a, b in zip(inner, cuts, cuts[1:])}
         others = [word for word in words if word not in found]
-        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         found.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(others, encoded, strict=True))
         return [found[word] for word in words]
 
