@@ -8,6 +8,7 @@ neighbours vote with their similarity as weight.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -55,19 +56,32 @@ def fit(docs: DataFrame, labels: dict[int, int], dimensions: int = 64, neighbour
     """Build the latent space from the rows of ``docs(doc_id, text)`` named in ``labels``.
 
     ``labels`` is a bounded sample; its texts are reduced to ``FEATURES`` numbers each on the
-    executors, and only those reach the driver.
+    executors. One task there finds the axes, which takes much more memory than the model; only
+    the model reaches the driver.
     """
 
     def start():
         return lambda ids, texts: (ids, [trigram_counts(t).tobytes() for t in texts])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        if rows:
+            ids, texts = zip(*rows, strict=True)
+            counts = np.frombuffer(b"".join(texts), np.float32).reshape(len(ids), FEATURES)
+            del rows, texts
+            mean = counts.mean(0)
+            axes = np.linalg.eigh((counts - mean).T @ (counts - mean))[1][:, ::-1][:, :dimensions]
+            marks = np.array([labels[i] for i in ids], np.float32)
+            model = QualityModel(mean, axes, _unit((counts - mean) @ axes), marks, neighbours)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
     chosen = docs.select("doc_id", "text").where(F.col("doc_id").isin(list(labels)))
-    rows = sorted(map_batches(chosen, start, "doc_id long, counts binary").collect())
-    counts = np.frombuffer(b"".join([r.counts for r in rows]), np.float32).reshape(len(rows), FEATURES)
-    mean = counts.mean(0) if rows else np.zeros(FEATURES, np.float32)
-    axes = np.linalg.eigh((counts - mean).T @ (counts - mean))[1][:, ::-1][:, :dimensions]
-    marks = np.array([labels[r.doc_id] for r in rows], np.float32)
-    return QualityModel(mean, axes, _unit((counts - mean) @ axes), marks, neighbours)
+    counted = map_batches(chosen, start, "doc_id long, counts binary").repartition(1)
+    found = counted.mapInArrow(learn, "model binary").collect()
+    if found:
+        return pickle.loads(found[0].model)
+    empty = np.zeros((FEATURES, dimensions), np.float32)
+    return QualityModel(empty[:, 0], empty, empty[:0], empty[:0, 0], neighbours)
 
 
 def scorer(model: QualityModel) -> Callable[[list[str | None]], np.ndarray]:

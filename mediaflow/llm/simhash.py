@@ -163,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> Da
     def printed(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t, words) for t in texts.to_pylist()], np.uint64).view(np.int64))
 
-    groups = _grouped(docs, words, radius)
+    groups = _grouped(docs, words, radius).checkpoint()  # read several times below
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("component", "doc_id").agg(
         F.min("print").alias("_print")
     )
