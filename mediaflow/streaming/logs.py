@@ -5,7 +5,7 @@ log is kept as pieces: runs of neighbouring lines that belong to one record. A p
 waits for the line before it, and a record is complete when all lines up to the next header have
 arrived. Pieces never cross a chunk of line numbers, so each batch joins them chunk by chunk and no
 task holds a whole log; only the pieces at the ends of chunks are then looked at log by log. Records
-that are complete leave one piece a chunk behind, which tells copies of their lines from new ones.
+that are complete leave up to three pieces a chunk behind, which tell copies of their lines from new ones.
 
 All tables are written in ``foreachBatch`` and are safe to replay: a batch starts from what the batch
 before it left, and writes only what its earlier attempt has not written yet. What is left is kept in
@@ -105,27 +105,38 @@ def _emitted(pieces: DataFrame, emitted: Column) -> DataFrame:
     })
 
 
+def _join_done(pieces: DataFrame) -> DataFrame:
+    """Join the neighbouring pieces of every chunk whose records have been emitted: the last one of such a
+    run stays and takes the start of the first. The pieces hold no text, so nothing has to be gathered."""
+    order = Window.partitionBy("log_id", "chunk").orderBy("start")
+    again = F.col("done") & F.coalesce(F.lag("done").over(order), F.lit(False)) & _follows(order)
+    return (
+        pieces.withColumn("again", again)
+        .withColumns({
+            "first": F.max(F.when(~F.col("again"), F.col("start"))).over(order),
+            "last": ~F.coalesce(F.lead("again").over(order), F.lit(False)),
+        })
+        .where("last").drop("start", "again", "last")
+        .withColumnRenamed("first", "start")
+    )
+
+
 def fold_batch(lines: DataFrame, before: DataFrame, chunk_lines: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(records, pieces, joined)``: records that a batch of lines completes, and the pieces left.
 
     ``joined`` is cached; unpersist it when the other two are written.
     """
     joined = join_pieces(line_pieces(lines).unionByName(before), chunk_lines).persist()
-    order = Window.partitionBy("log_id", "chunk").orderBy("start")
+    # Several parts of one plan read the cache at the same time, and each would start to fill it.
+    joined.count()
     marked = _emitted(joined, F.col("done") | F.expr(_COMPLETE))
-    again = F.col("done") & F.coalesce(F.lag("done").over(order), F.lit(False)) & _follows(order)
-    left = (
-        marked.withColumn("again", again)
-        .withColumn("group", F.max(F.when(~F.col("again"), F.col("start"))).over(order))
-        .groupBy("log_id", "chunk", "group").agg(*_joined())
-        .withColumnRenamed("first", "start").drop("group", "chunk")
-    )
-    # A record that crosses the end of a chunk: a header's last piece and the pieces that follow it.
     at_end = (F.col("start") % chunk_lines == 0) | ((F.col("stop") + 1) % chunk_lines == 0)
+    inside = _join_done(marked.where(~at_end)).drop("chunk")
+    # A record that crosses the end of a chunk: a header's last piece and the pieces that follow it.
     along = Window.partitionBy("log_id").orderBy("start")
     opens = F.col("header").isNotNull() | F.col("done") | ~_follows(along)
     ends = (
-        left.where(at_end)
+        marked.where(at_end).drop("chunk")
         .withColumn("opens", opens)
         .withColumn("record", F.max(F.when(F.col("opens"), F.col("start"))).over(along))
         .withColumn("next_opens", F.lead("opens").over(along) & (F.lead("start").over(along) == F.col("stop") + 1))
@@ -136,8 +147,8 @@ def fold_batch(lines: DataFrame, before: DataFrame, chunk_lines: int) -> tuple[D
     ends = ends.withColumn("complete", complete)
     crossing = ends.where("complete").groupBy("log_id", "record").agg(*_joined())
     records = _records(joined.where(_COMPLETE)).unionByName(_records(crossing, "record"))
-    kept = _emitted(ends, F.col("done") | F.col("complete")).select(left.columns)
-    return records, left.where(~at_end).unionByName(kept), joined
+    kept = _emitted(ends, F.col("done") | F.col("complete")).select(inside.columns)
+    return records, inside.unionByName(kept), joined
 
 
 def open_records(pieces: DataFrame, chunk_lines: int) -> DataFrame:
@@ -200,11 +211,11 @@ def run_record_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         records, pieces, joined = fold_batch(batch, _left_by(session, open_path, batch_id - 1, _PIECES, ["log_id", "start"]), chunk_lines)
-        written = read_stored(session, records_path, f"{_RECORDS}, batch_id bigint")
-        if written is not None:
-            attempt = written.where(F.col("batch_id") == batch_id).select("log_id", "line_no")
-            records = records.join(attempt, ["log_id", "line_no"], "left_anti")
-        records.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(records_path)
+        path = os.path.join(records_path, f"batch_id={batch_id}")
+        attempt = read_stored(session, path, _RECORDS)
+        if attempt is not None:
+            records = records.join(attempt.select("log_id", "line_no"), ["log_id", "line_no"], "left_anti")
+        records.write.mode("append").parquet(path)
         _leave(pieces, open_path, batch_id, run)
         joined.unpersist()
 

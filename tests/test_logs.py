@@ -214,3 +214,33 @@ def test_streams_fold_without_python(spark):
     joined.unpersist()
     assert "Python" not in plan and "Pandas" not in plan
     assert "hashpartitioning(log_id" in plan and "chunk" in plan
+
+
+def _windows_by_chunk(df):
+    """Windows over whole chunks that a plan computes beside those whose result is cached."""
+    def walk(node):
+        spec = node.nodeName() == "Window" and "chunk" in node.partitionSpec().toString()
+        children = node.children()
+        return spec + sum(walk(children.apply(i)) for i in range(children.size()))
+
+    return walk(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_a_batch_is_sorted_into_pieces_once(spark):
+    """Complete records come straight from the cached pieces; only what is left is looked at by chunk, once."""
+    none = spark.createDataFrame([], log_stream._PIECES)
+    records, pieces, joined = log_stream.fold_batch(lines_df(spark), none, chunk_lines=3)
+    assert _windows_by_chunk(records) == 0
+    assert _windows_by_chunk(pieces) == 2  # whether a piece goes on, then where its run starts and ends
+    joined.unpersist()
+
+
+def test_records_of_a_batch_that_was_cut_short_are_not_repeated(spark, scratch):
+    """Some of a batch's records were written before it stopped; the next attempt adds only the others."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    lines_df(spark).coalesce(1).write.parquet(landing)
+    early = spark.createDataFrame([r for r in model_records() if r[1] == 2], log_stream._RECORDS)
+    assert early.count() == 1
+    early.write.parquet(os.path.join(out, "records", "batch_id=0"))
+    log_stream.run_record_stream(spark, landing, out)
+    assert sorted(map(tuple, log_stream.stream_records(spark, out).collect())) == model_records()
