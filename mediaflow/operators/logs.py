log_summary: one scan and one shuffle of lines and records for all statistics

Symptom: The summary shuffled its log lines twice and their records twice more, and worked out the headers again for each statistic.
Evidence: Over 923,571 lines it wrote 130 MB of shuffle and read 195 MB, read 1.85 million rows and took 2146 CPU seconds per GB. Lines without a key were dropped on one side of a join only, and each statistic kept other record columns, so Spark could not reuse the shuffles.
Fix: Lines without a log or a number are dropped before the shuffle; a record is gathered as one value that all statistics share; header fields are split once; the zero counts of the main levels come from the counted kinds of records, not from another pass over the records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 540 -> 364 s, shuffle 1.01 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 269 -> 219 MB; at 6 GB of input CPU 1923 -> 1176 s, shuffle 6.10 -> 3.91 GB, spill 0.96 -> 0.82 GB, read 1.27 -> 0.63 GB, longest task 23 -> 42 s, peak JVM execution memory of a task 776 -> 575 MB; with hot keys, at 1 GB of input CPU 513 -> 331 s, shuffle 1.01 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 269 -> 219 MB.

@@ -31,19 +31,26 @@ CHUNK_LINES = 1 << 16
 _FIELD_SPLIT = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 
-def header_fields(line: Column) -> Column:
-    """A struct of the header fields of ``line`` (``is_header``, time, location, level, msg).
+def header_words(line: Column) -> Column:
+    """The white-space-separated fields of a ``line`` that has the shape of a header, else null.
 
-    A header is longer than 10 characters, has '-' at offsets 4 and 7, and its first two
-    white-space-separated fields form a valid time. The line is split on runs of white space.
-    The cheap shape test runs first; only lines that pass it are split and parsed.
+    A header is longer than 10 characters and has '-' at offsets 4 and 7. This cheap test runs
+    first; only lines that pass it are split.
     """
     shape = (
         (F.length(line) > 10)
         & (F.substring(line, 5, 1) == "-")
         & (F.substring(line, 8, 1) == "-")
     )
-    fields = F.when(shape, F.split(text.ustrip(line), _FIELD_SPLIT))
+    return F.when(shape, F.split(text.ustrip(line), _FIELD_SPLIT))
+
+
+def header_fields(fields: Column) -> Column:
+    """A struct of the header that ``fields`` make (``is_header``, time, location, level, msg).
+
+    The first two fields of a header form a valid time. Pass the fields as a column that is
+    computed already: they are used many times here.
+    """
     stamp = F.when(
         F.size(fields) >= 2,
         F.concat_ws(" ", F.try_element_at(fields, F.lit(1)), F.try_element_at(fields, F.lit(2))),
@@ -63,7 +70,8 @@ def header_fields(line: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their header flag and header fields (null fields on continuation lines);
     every input column is kept."""
-    parsed = lines.select("*", header_fields(F.col("line")).alias("_h"))
+    split = lines.select("*", header_words(F.col("line")).alias("_fields"))
+    parsed = split.select(*lines.columns, header_fields(F.col("_fields")).alias("_h"))
     h = F.col("_h")
     return parsed.select(
         *lines.columns,
@@ -76,9 +84,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def chunk_lines_of(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Lines with their chunk number, shuffled once by (log, chunk)."""
+    """Lines with their chunk number, shuffled once by (log, chunk).
+
+    Lines without a log or a number belong to no record. They are left out here, before the
+    shuffle: a plan that left them out later, for some of its parts, would shuffle once for each.
+    """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint")
-    return lines.withColumn("_chunk", chunk).repartition("log_id", "_chunk")
+    numbered = lines.withColumn("_chunk", chunk).where("log_id is not null and _chunk is not null")
+    return numbered.repartition("log_id", "_chunk")
 
 
 def assign_records(parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -115,18 +128,15 @@ def log_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     # Shuffle the raw lines, then parse: the parse runs spread over all (log, chunk) tasks.
     chunked = chunk_lines_of(lines.select("log_id", "line_no", "line"), chunk_lines)
     assigned = assign_records(parse_lines(chunked), chunk_lines).where(F.col("record_no").isNotNull())
-    header = F.struct("time", "location", "level", "msg")
-    cont = F.when(~F.col("is_header"), F.struct("line_no", "line"))
-    grouped = assigned.groupBy("log_id", "record_no").agg(
-        F.max(F.when(F.col("is_header"), header)).alias("h"),
-        F.array_sort(F.collect_set(cont)).alias("cont"),
-    )
-    content = F.array_join(F.transform("cont", lambda c: F.concat(F.lit("\n"), c["line"])), "")
+    # All of a record is gathered as one value, header last, so that jobs which use different
+    # columns of the records share this shuffle too.
+    header = F.when(F.col("is_header"), F.struct("time", "location", "level", "msg"))
+    part = F.struct(header.alias("header"), "line_no", F.when(~F.col("is_header"), F.col("line")).alias("line"))
+    grouped = assigned.groupBy("log_id", "record_no").agg(F.array_sort(F.collect_set(part)).alias("parts"))
+    content = F.array_join(F.transform("parts", lambda p: F.concat(F.lit("\n"), p["line"])), "")
     return grouped.select(
-        "log_id", F.col("record_no").alias("line_no"),
-        "h.time", "h.location", "h.level", "h.msg",
-        content.alias("content"),
-    )
+        "log_id", F.col("record_no").alias("line_no"), F.element_at("parts", -1)["header"].alias("h"), content.alias("content"),
+    ).select("log_id", "line_no", "h.time", "h.location", "h.level", "h.msg", "content")
 
 
 def error_type(content: Column) -> Column:
@@ -164,19 +174,19 @@ def metric_counts(records: DataFrame) -> DataFrame:
     """(log_id, name, count) for 'level.X', 'response.NNN' and 'error.TYPE', zero-filled for
     the main levels of every log with a record."""
     msg = F.col("msg")
-    names = F.array(
-        F.concat(F.lit("level."), F.col("level")),
-        F.when(msg.rlike(_RESPONSE), F.concat(F.lit("response."), F.regexp_extract(msg, _RESPONSE, 1))),
-        F.when(F.col("level") == "ERROR", F.concat(F.lit("error."), error_type(F.col("content")))),
-    )
-    hits = records.select(
-        "log_id", F.explode(F.filter(names, lambda n: n.isNotNull())).alias("name"), F.lit(1).alias("n")
-    )
-    zeros = records.select("log_id").distinct().select(
-        "log_id", F.explode(F.array(*[F.lit(f"level.{lv}") for lv in MAIN_LEVELS])).alias("name"),
-        F.lit(0).alias("n"),
+    kinds = records.groupBy(
+        "log_id", "level",
+        F.when(msg.rlike(_RESPONSE), F.regexp_extract(msg, _RESPONSE, 1)).alias("response"),
+        F.when(F.col("level") == "ERROR", error_type(F.col("content"))).alias("error"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    # The zeros are added to the few kinds of records, which takes no second pass over the records.
+    names = F.array(*[F.concat(F.lit(f"{name}."), F.col(name)) for name in ("level", "response", "error")])
+    counted = F.transform(F.filter(names, lambda n: n.isNotNull()), lambda n: F.struct(n.alias("name"), F.col("n").alias("n")))
+    zeros = F.array(*[F.struct(F.lit(f"level.{lv}").alias("name"), F.lit(0).cast("bigint").alias("n")) for lv in MAIN_LEVELS])
+    return (
+        kinds.select("log_id", F.inline(F.concat(counted, zeros)))
+        .groupBy("log_id", "name").agg(F.sum("n").alias("count"))
     )
-    return hits.unionByName(zeros).groupBy("log_id", "name").agg(F.sum("n").cast("bigint").alias("count"))
 
 
 def _prefixed(metrics: DataFrame, prefix: str, key: str, value: str) -> DataFrame:

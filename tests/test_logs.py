@@ -105,6 +105,32 @@ def test_error_groups_keep_tracebacks_in_order(spark):
     assert groups[("a.log", "")]["errors"] == 1
 
 
+def test_summary_reads_and_shuffles_the_lines_once(spark, scratch):
+    """All statistics share one scan, one shuffle of the lines and one of the records."""
+    lines_df(spark).write.parquet(os.path.join(scratch, "lines"))
+    summary = logs.log_summary(logs.log_records(spark.read.parquet(os.path.join(scratch, "lines"))))
+    summary.collect()
+    plan = summary._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "ReusedExchange" not in line]
+    assert plan.count("FileScan parquet") == 1
+    assert len([line for line in shuffles if "REPARTITION_BY_COL" in line]) == 1
+    assert len([line for line in shuffles if "record_no" in line]) == 1
+
+
+def test_summary_of_odd_lines(spark):
+    """Copies count once, lines without a log or a number not at all; a header may lack its level."""
+    rows = [
+        ("d.log", 1, "2021-05-01 00:00:00"), ("d.log", 1, "2021-05-01 00:00:00"), ("d.log", 2, None),
+        ("d.log", None, "2021-05-01 00:00:01 [s] INFO: no number"), (None, 3, "2021-05-01 00:00:02 [s] INFO: no log"),
+    ]
+    records = logs.log_records(spark.createDataFrame(rows, "log_id string, line_no long, line string"))
+    assert [tuple(r) for r in records.collect()] == [("d.log", 1, dt.datetime(2021, 5, 1), None, None, "", "")]
+    assert {tuple(r) for r in logs.log_summary(records).collect()} == {("d.log", name, value) for name, value in {
+        "status": "ready", "start_time": None, "finish_time": None, "last_time": "2021-05-01 00:00:00", "items": "0",
+        "level.ERROR": "0", "level.WARNING": "0", "level.INFO": "0", "level.DEBUG": "0",
+    }.items()}
+
+
 def _write_split(spark, folder, cut):
     """The made-up lines as two files, the second starting at line ``cut`` of every log."""
     df = lines_df(spark)
