@@ -170,18 +170,28 @@ def run_status(records: DataFrame) -> DataFrame:
     )
 
 
-def metric_counts(records: DataFrame) -> DataFrame:
-    """(log_id, name, count) for 'level.X', 'response.NNN' and 'error.TYPE', zero-filled for
-    the main levels of every log with a record."""
+def _kind() -> list[Column]:
+    """What a record is counted by: its level, response status and error type."""
     msg = F.col("msg")
-    kinds = records.groupBy(
-        "log_id", "level",
+    return [
+        F.col("level"),
         F.when(msg.rlike(_RESPONSE), F.regexp_extract(msg, _RESPONSE, 1)).alias("response"),
         F.when(F.col("level") == "ERROR", error_type(F.col("content"))).alias("error"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    # The zeros are added to the few kinds of records, which takes no second pass over the records.
+    ]
+
+
+def _kind_names() -> Column:
+    """The names that a kind of record is counted under: 'level.X', 'response.NNN' and 'error.TYPE'."""
     names = F.array(*[F.concat(F.lit(f"{name}."), F.col(name)) for name in ("level", "response", "error")])
-    counted = F.transform(F.filter(names, lambda n: n.isNotNull()), lambda n: F.struct(n.alias("name"), F.col("n").alias("n")))
+    return F.filter(names, lambda n: n.isNotNull())
+
+
+def metric_counts(records: DataFrame) -> DataFrame:
+    """(log_id, name, count) for 'level.X', 'response.NNN' and 'error.TYPE', zero-filled for
+    the main levels of every log with a record."""
+    kinds = records.groupBy("log_id", *_kind()).agg(F.count(F.lit(1)).alias("n"))
+    # The zeros are added to the few kinds of records, which takes no second pass over the records.
+    counted = F.transform(_kind_names(), lambda n: F.struct(n.alias("name"), F.col("n").alias("n")))
     zeros = F.array(*[F.struct(F.lit(f"level.{lv}").alias("name"), F.lit(0).cast("bigint").alias("n")) for lv in MAIN_LEVELS])
     return (
         kinds.select("log_id", F.inline(F.concat(counted, zeros)))
@@ -229,40 +239,42 @@ def report_parts(records: DataFrame) -> DataFrame:
     One row per log and counted name; the name ``_run`` counts all records. Times and the status come
     with the line that they are from, so the parts of any records can be put together in any order.
     """
-    msg = F.col("msg")
-    marker = _marker(msg)
-    names = F.array(
-        F.lit("_run"),
-        F.concat(F.lit("level."), F.col("level")),
-        F.when(msg.rlike(_RESPONSE), F.concat(F.lit("response."), F.regexp_extract(msg, _RESPONSE, 1))),
-        F.when(F.col("level") == "ERROR", F.concat(F.lit("error."), error_type(F.col("content")))),
+    marker, latest = _marker(F.col("msg")), {}
+    for name, condition in (("start", marker == "run"), ("finish", marker == "finish"), ("last", F.lit(True))):
+        line = F.when(condition, F.col("line_no"))
+        latest |= {f"{name}_line": F.max(line), f"{name}_time": F.max_by("time", line)}
+    # Numbers and times only, so the records are counted in a hash table and not sorted.
+    kinds = records.groupBy("log_id", *_kind()).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_if(F.col("msg").startswith("Scraped from")).alias("items"),
+        *[value.alias(name) for name, value in latest.items()],
     )
 
-    def latest(value: str, condition: Column) -> Column:
-        return F.max(F.when(condition, F.struct("line_no", F.col(value).alias("value"))))
+    def at(name: str, value: Column) -> Column:
+        line = F.col(f"{name}_line")
+        return F.when(line.isNotNull(), F.struct(line.alias("line_no"), value.alias("value")))
 
-    return records.select(
-        "log_id", "line_no", "time", marker.alias("marker"),
-        F.coalesce(msg.startswith("Scraped from"), F.lit(False)).alias("scraped"),
-        F.explode(F.filter(names, lambda n: n.isNotNull())).alias("name"),
-    ).groupBy("log_id", "name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.count_if("scraped").alias("items"),
-        latest("marker", F.col("marker").isNotNull()).alias("status"),
-        latest("time", F.col("marker") == "run").alias("start"),
-        latest("time", F.col("marker") == "finish").alias("finish"),
-        latest("time", F.lit(True)).alias("last"),
+    parts = kinds.select(
+        "log_id", "count", "items",
+        F.greatest(at("start", F.lit("run")), at("finish", F.lit("finish"))).alias("status"),
+        *[at(name, F.col(f"{name}_time")).alias(name) for name in ("start", "finish", "last")],
+        F.explode(F.concat(F.array(F.lit("_run")), _kind_names())).alias("name"),
     )
+    return _summed(parts)
 
 
-def add_parts(parts: DataFrame, more: DataFrame) -> DataFrame:
-    """The parts of two sets of records together."""
+def _summed(parts: DataFrame) -> DataFrame:
     sums, latest = ("count", "items"), ("status", "start", "finish", "last")
-    return parts.unionByName(more).groupBy("log_id", "name").agg(
+    return parts.groupBy("log_id", "name").agg(
         *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in latest]
     )
 
 
+def add_parts(parts: DataFrame, more: DataFrame) -> DataFrame:
+    """The parts of two sets of records together."""
+    return _summed(parts.unionByName(more))
+
+
 def report_of_parts(parts: DataFrame) -> DataFrame:
     """One row per log: status and times, items, and the level, response and error count maps."""
     run = F.struct("status", "start", "finish", "last", "items")
@@ -287,7 +299,7 @@ def report_of_parts(parts: DataFrame) -> DataFrame:
 def log_report(records: DataFrame) -> DataFrame:
     """One row per log: status and times, items, and the level, response and error count maps.
 
-    Two aggregations over narrow rows: the parts per (log, counted name), then one row per log; the
+    The records are counted by kind, then per (log, counted name), then one row is made per log; the
     main levels are zero-filled by map expressions, so the records are read once and not joined.
     """
     return report_of_parts(report_parts(records))

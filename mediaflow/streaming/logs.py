@@ -71,7 +71,9 @@ def _joined() -> list[Column]:
 
 
 def join_pieces(pieces: DataFrame, chunk_lines: int) -> DataFrame:
-    """Join the neighbouring pieces of every chunk that belong to one record; copies count once."""
+    """Join the neighbouring pieces of every chunk that belong to one record; copies count once.
+
+    A joined piece is ``new`` if any of its pieces is."""
     chunk = F.floor(F.col("start") / chunk_lines).cast("bigint")
     whole = Window.partitionBy("log_id", "chunk")
     longest = whole.orderBy("start", F.desc("stop"), F.desc("done"), F.desc("ended"))
@@ -85,7 +87,7 @@ def join_pieces(pieces: DataFrame, chunk_lines: int) -> DataFrame:
         .where("seen is null or start > seen")
         .withColumn("begins", begins)
         .withColumn("group", F.max(F.when(F.col("begins"), F.col("start"))).over(order))
-        .groupBy("log_id", "chunk", "group").agg(*_joined())
+        .groupBy("log_id", "chunk", "group").agg(*_joined(), F.bool_or("new").alias("new"))
         .withColumnRenamed("first", "start").drop("group")
         .withColumn("ended", F.col("ended") | F.coalesce(F.lead("start").over(order) == F.col("stop") + 1, F.lit(False)))
     )
@@ -124,12 +126,14 @@ def _join_done(pieces: DataFrame) -> DataFrame:
 def fold_batch(lines: DataFrame, before: DataFrame, chunk_lines: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(records, pieces, joined)``: records that a batch of lines completes, and the pieces left.
 
-    ``joined`` is cached; unpersist it when the other two are written.
+    ``joined`` is cached; unpersist it when the other two are written. Its ``new`` pieces hold lines of
+    this batch.
     """
-    joined = join_pieces(line_pieces(lines).unionByName(before), chunk_lines).persist()
+    arrived = line_pieces(lines).withColumn("new", F.lit(True))
+    joined = join_pieces(arrived.unionByName(before.withColumn("new", F.lit(False))), chunk_lines).persist()
     # Several parts of one plan read the cache at the same time, and each would start to fill it.
     joined.count()
-    marked = _emitted(joined, F.col("done") | F.expr(_COMPLETE))
+    marked = _emitted(joined.drop("new"), F.col("done") | F.expr(_COMPLETE))
     at_end = (F.col("start") % chunk_lines == 0) | ((F.col("stop") + 1) % chunk_lines == 0)
     inside = _join_done(marked.where(~at_end)).drop("chunk")
     # A record that crosses the end of a chunk: a header's last piece and the pieces that follow it.
@@ -248,12 +252,13 @@ def run_stats_stream(
         earlier = _left_by(session, parts_path, batch_id - 1, _PARTS, ["log_id", "name"])
         _leave(logs.add_parts(earlier, logs.report_parts(records)), parts_path, batch_id, run)
         _leave(pieces, open_path, batch_id, run)
-        joined.unpersist()
-        touched = batch.select("log_id").distinct()
-        parts = _left_by(session, parts_path, batch_id, _PARTS, ["log_id", "name"]).join(touched, "log_id", "left_semi")
-        pieces = _left_by(session, open_path, batch_id, _PIECES, ["log_id", "start"]).join(touched, "log_id", "left_semi")
+        parts = _left_by(session, parts_path, batch_id, _PARTS, ["log_id", "name"])
+        pieces = _left_by(session, open_path, batch_id, _PIECES, ["log_id", "start"])
         report = logs.report_of_parts(logs.add_parts(parts, logs.report_parts(open_records(pieces, chunk_lines))))
+        touched = joined.where("new").select("log_id").distinct()
+        report = report.join(touched, "log_id", "left_semi")
         report.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(os.path.join(out_dir, "stats"))
+        joined.unpersist()
 
     _run(spark, lines_path, out_dir, max_files, write)
 
